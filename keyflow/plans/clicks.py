@@ -101,13 +101,17 @@ def stream_table_asof_join(spark: SparkSession, tables_dir: str, how: str = "lef
         "msg_offset", F.col("msg_key").alias("InventoryID"), F.col("_asof.NewsType").alias("NewsType"))
 
 
+# Each click (non-null key) with the inventory record in force at its
+# arrival: latest msg_time not after the click, ties by larger offset.
+_ASOF_SQL = f"""(SELECT * FROM (
+  SELECT c.msg_offset, c.msg_key, c.msg_time, v.value,
+         row_number() OVER (PARTITION BY c.msg_offset ORDER BY v.msg_time DESC, v.msg_offset DESC) AS rn
+  FROM (SELECT * FROM {_CLICKS_SQL} WHERE msg_key IS NOT NULL) c
+  LEFT JOIN (SELECT * FROM ad_inventory WHERE msg_key IS NOT NULL) v
+    ON v.msg_key = c.msg_key AND v.msg_time <= c.msg_time) WHERE rn = 1)"""
+
 STREAM_TABLE_ASOF_JOIN_SQL = f"""
-WITH v AS (SELECT msg_key, msg_time, msg_offset, value FROM ad_inventory WHERE msg_key IS NOT NULL),
-c AS (SELECT * FROM {_CLICKS_SQL} WHERE msg_key IS NOT NULL),
-m AS (SELECT c.msg_offset, c.msg_key, v.value,
-             row_number() OVER (PARTITION BY c.msg_offset ORDER BY v.msg_time DESC, v.msg_offset DESC) AS rn
-      FROM c LEFT JOIN v ON v.msg_key = c.msg_key AND v.msg_time <= c.msg_time)
-SELECT msg_offset, msg_key AS InventoryID, value.NewsType AS NewsType FROM m WHERE rn = 1
+SELECT msg_offset, msg_key AS InventoryID, value.NewsType AS NewsType FROM {_ASOF_SQL}
 """
 
 
@@ -121,3 +125,12 @@ def news_type_hourly_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = aggregates.top_k_per_group(counts, ["hour"], 1 << 30,
                                         [F.col("clicks").desc(), F.col("NewsType").asc()])
     return ranked.select("hour", "NewsType", "clicks", "rank")
+
+
+NEWS_TYPE_HOURLY_CLICKS_SQL = f"""
+WITH t AS (SELECT value.NewsType AS NewsType, epoch_ms(epoch_ms(msg_time) // 3600000 * 3600000) AS hour
+           FROM {_ASOF_SQL} WHERE value IS NOT NULL)
+SELECT hour, NewsType, count(*) AS clicks,
+       CAST(row_number() OVER (PARTITION BY hour ORDER BY count(*) DESC, NewsType) AS INTEGER) AS rank
+FROM t GROUP BY hour, NewsType
+"""

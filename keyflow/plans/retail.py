@@ -268,3 +268,31 @@ SELECT DeliveryAddress.State AS State, DeliveryAddress.City AS City, count(*) AS
        sum({_ITEM_QTY}) AS items
 FROM {_FIRST} WHERE lower(DeliveryType) = 'home-delivery' AND DeliveryAddress IS NOT NULL GROUP BY ALL
 """
+
+
+MASK_INVOICE_PII_SQL = f"""
+SELECT msg_offset, InvoiceNumber, NULL::VARCHAR AS CustomerCardNo, DeliveryType,
+       CASE WHEN lower(DeliveryType) = 'home-delivery' AND DeliveryAddress IS NOT NULL
+            THEN struct_pack(AddressLine := NULL::VARCHAR, City := DeliveryAddress.City,
+                             State := DeliveryAddress.State, PinCode := DeliveryAddress.PinCode,
+                             ContactNumber := NULL::VARCHAR)
+            ELSE DeliveryAddress END AS DeliveryAddress
+FROM {_DISTINCT}
+"""
+
+SHIPMENT_RECORDS_SQL = f"""
+SELECT msg_offset, InvoiceNumber, CreatedTime, StoreID, CustomerCardNo, TotalAmount, NumberOfItems, DeliveryType,
+       DeliveryAddress AS AvroDeliveryAddress, InvoiceLineItems AS AvroInvoiceLineItems
+FROM {_DISTINCT} WHERE lower(DeliveryType) = 'home-delivery'
+"""
+
+EXACTLY_ONCE_INVOICE_FANOUT_SQL = f"""
+SELECT 'loyalty' AS route, msg_offset, CustomerCardNo AS out_key, InvoiceNumber, NULL::VARCHAR AS ItemCode,
+       NULL::INTEGER AS ItemQty, NULL::DOUBLE AS TotalValue, TotalAmount * 0.02 AS EarnedLoyaltyPoints
+FROM {_DISTINCT} WHERE lower(CustomerType) = 'prime'
+UNION ALL
+SELECT 'items', msg_offset, StoreID, InvoiceNumber, it.ItemCode, it.ItemQty, it.TotalValue, NULL
+FROM (SELECT *, unnest(InvoiceLineItems) AS it FROM {_DISTINCT})
+"""
+
+STREAM_TAP_SQL = "SELECT msg_offset, msg_key, InvoiceNumber, TotalAmount FROM pos_invoices"

@@ -230,3 +230,7 @@ TABLE_OUTER_JOIN_SQL = ("SELECT coalesce(u.msg_key, l.msg_key) AS LoginID, u.val
                         "l.value.CreatedTime AS LastLogin, u.msg_key IS NOT NULL AS has_profile, "
                         "l.msg_key IS NOT NULL AS has_login FROM " + _LATEST.format(t="user_profiles")
                         + " u FULL JOIN " + _LATEST.format(t="user_logins") + " l ON u.msg_key = l.msg_key")
+
+
+SNAPSHOT_AS_OF_SQL = ("SELECT msg_key, msg_offset, value.department AS department, value.salary AS salary FROM "
+                      + _LATEST.format(t="employee_changes"))

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -31,6 +32,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime()
+    if isinstance(value, np.ndarray):
+        return [_norm(v) for v in value.tolist()]
     if hasattr(value, "item") and not isinstance(value, (list, dict, str)):
         try:
             return value.item()
