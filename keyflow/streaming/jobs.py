@@ -18,9 +18,11 @@ from keyflow.sources.sinks import publish
 from keyflow.sources.topics import read_topic_stream
 from keyflow.streaming.store import KeyedStore, changelog_batch
 
-# Redelivered copies arrive within this much broker time of each other; it
-# bounds the deduplication state of a stream.
-DEDUP_HORIZON = "1 hour"
+# Redelivered copies repeat the whole row (broker time included); rows more
+# than this much broker time behind the newest seen are treated as late. It
+# bounds the deduplication state of a stream and must exceed the disorder of
+# broker times across files.
+DEDUP_HORIZON = "1 day"
 
 FANOUT_SCHEMA = T.StructType([
     T.StructField("route", T.StringType()),
