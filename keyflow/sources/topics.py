@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from keyflow.functions.times import utc_message_time
 from keyflow.session import table_path
@@ -38,11 +38,16 @@ def read_topic(spark: SparkSession, tables_dir: str, name: str,
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``msg_offset``: redelivered copies are identical, keep one.
 
-    Deduplication is a hash aggregate with a map-side partial step, so even a
-    message redelivered millions of times shrinks to one row per map task
-    before the shuffle.
+    Because copies repeat the whole row, removing duplicate rows is the same
+    as keeping one row per offset. ``distinct`` plans as a hash aggregate with
+    no aggregation buffer (``dropDuplicates`` on one column needs a
+    sort-based aggregate to carry the other columns), and its map-side
+    partial step shrinks even a message redelivered millions of times to one
+    row per map task before the shuffle.
     """
-    return df.dropDuplicates(["msg_offset"])
+    if any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
+        return df.dropDuplicates(["msg_offset"])
+    return df.distinct()
 
 
 def read_records(spark: SparkSession, tables_dir: str, name: str,
