@@ -147,23 +147,28 @@ def _balances(key, pdfs, state):
     """Per-card state: the balance so far and the last offset applied.
 
     A card's rows of one micro-batch may come in several chunks; they are
-    sorted by offset and rows not newer than the state are ignored.
+    sorted by offset and rows not newer than the state are ignored. The
+    running balance is a vectorised cumulative sum seeded with the state
+    (null until the first non-null amount, as a SQL running sum).
     """
     balance, last = (state.get if state.exists else (None, -1))
-    frames = [p for p in pdfs]
+    frames = list(pdfs)
     if not frames:
         return
     rows = pd.concat(frames).sort_values("msg_offset")
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.msg_offset <= last:
-            continue
-        if r.EarnedLoyaltyPoints is not None and not pd.isna(r.EarnedLoyaltyPoints):
-            balance = r.EarnedLoyaltyPoints if balance is None else balance + r.EarnedLoyaltyPoints
-        last = r.msg_offset
-        out.append((key[0], r.msg_offset, r.InvoiceNumber, r.EarnedLoyaltyPoints, balance))
-    state.update((balance, last))
-    yield pd.DataFrame(out, columns=[f.name for f in BALANCE_SCHEMA.fields])
+    rows = rows[rows["msg_offset"] > last]
+    if rows.empty:
+        return
+    pts = rows["EarnedLoyaltyPoints"].astype("float64")
+    seen = pts.notna().cumsum() + (0 if balance is None else 1)
+    running = pts.fillna(0.0).cumsum() + (0.0 if balance is None else balance)
+    out = pd.DataFrame({"CustomerCardNo": key[0], "msg_offset": rows["msg_offset"].to_numpy(),
+                        "InvoiceNumber": rows["InvoiceNumber"].to_numpy(),
+                        "EarnedLoyaltyPoints": pts.to_numpy(),
+                        "balance": running.where(seen > 0).to_numpy()})
+    final = out["balance"].iloc[-1]
+    state.update((None if pd.isna(final) else float(final), int(out["msg_offset"].iloc[-1])))
+    yield out
 
 
 def loyalty_balance_stream(stream: DataFrame) -> DataFrame:
@@ -180,3 +185,82 @@ def run_loyalty_balances(spark: SparkSession, source_folder: str, output: str, c
                          topic: str = "pos_invoices", max_files_per_trigger: int | None = None):
     stream = dedup_stream(read_topic_stream(spark, source_folder, topic, max_files_per_trigger))
     return publish(loyalty_balance_stream(stream), output, checkpoint)
+
+
+SIGNED_SCHEMA = T.StructType([
+    T.StructField("emp_id", T.StringType()),
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("sign", T.IntegerType()),
+    T.StructField("department", T.StringType()),
+    T.StructField("salary", T.IntegerType()),
+])
+LAST_ROW_STATE = T.StructType([T.StructField("last_offset", T.LongType()),
+                               T.StructField("live", T.BooleanType()),
+                               T.StructField("department", T.StringType()),
+                               T.StructField("salary", T.IntegerType())])
+
+
+def _signed_rows(key, pdfs, state):
+    """Per-employee state: the current row (or its absence) and its offset.
+
+    Each newer record retracts the stored row (-1) and inserts its own (+1,
+    unless it is a delete); records not newer than the state are stale and
+    ignored, so a deleted employee cannot be revived by an old row.
+    """
+    last, live, dept, sal = state.get if state.exists else (-1, False, None, None)
+    frames = list(pdfs)
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values("msg_offset")
+    out = []
+    for off, deleted, d, sl in zip(rows["msg_offset"], rows["deleted"], rows["department"], rows["salary"]):
+        if off <= last:
+            continue
+        if live:
+            out.append((key[0], off, -1, dept, sal))
+        live, dept, sal = (not deleted), (None if deleted else d), (None if deleted or pd.isna(sl) else int(sl))
+        if live:
+            out.append((key[0], off, 1, dept, sal))
+        last = off
+    state.update((int(last), bool(live), dept, sal))
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in SIGNED_SCHEMA.fields])
+
+
+def signed_employee_changes_stream(stream: DataFrame) -> DataFrame:
+    """Employee changelog (re-keyed by payload id) as signed rows, from
+    per-employee state kept in the state store."""
+    keyed = stream.select(
+        F.when(F.col("value").isNull(), F.col("msg_key")).otherwise(F.col("value.id")).alias("emp_id"),
+        "msg_offset", F.col("value").isNull().alias("deleted"),
+        F.col("value.department").alias("department"), F.col("value.salary").alias("salary"))
+    return (keyed.where(F.col("emp_id").isNotNull()).groupBy("emp_id")
+                 .applyInPandasWithState(_signed_rows, SIGNED_SCHEMA, LAST_ROW_STATE, "append",
+                                         GroupStateTimeout.NoTimeout))
+
+
+def run_department_table_totals(spark: SparkSession, source_folder: str, store_path: str, checkpoint: str,
+                                topic: str = "employee_changes", max_files_per_trigger: int | None = None):
+    """Department measures over current employees, maintained by retraction:
+    signed rows from the stateful step feed an update-mode aggregation whose
+    changed groups are upserted into a keyed store (emptied groups become
+    deletes)."""
+    from keyflow.operators.aggregates import signed_salary_measures
+    store = KeyedStore(spark, store_path, "department", "_batch")
+    stream = dedup_stream(read_topic_stream(spark, source_folder, topic, max_files_per_trigger))
+    signed = signed_employee_changes_stream(stream)
+    sums = (signed.where(F.col("department").isNotNull()).groupBy("department")
+                  .agg(F.sum(F.col("sign") * F.col("salary").cast("long")).alias("total_salary"),
+                       F.sum(F.col("sign").cast("long")).alias("employee_count"),
+                       F.sum(F.when(F.col("salary").isNotNull(), F.col("sign")).cast("long")).alias("_with_salary")))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("department", "total_salary", "employee_count",
+                            F.try_divide(F.col("total_salary").cast("double"),
+                                         F.col("_with_salary").cast("double")).alias("avg_salary"),
+                            F.lit(batch_id).cast("long").alias("_batch"),
+                            (F.col("employee_count") <= 0).alias("_deleted"))
+        store.apply(rows, batch_id)
+
+    return (sums.writeStream.outputMode("update").foreachBatch(apply)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -113,3 +113,16 @@ def test_json_consumer_routes(spark, small, work):
     invalid = ingest.where(F.col("status") == "invalid").count()
     assert routed.where(F.col("route") == "quarantine").count() == invalid
     assert routed.where(F.col("route") == "items").count() == feeds.json_invoice_consumer(spark, small).count()
+
+
+def test_department_totals_stream_retracts(spark, small, work):
+    from keyflow.streaming.jobs import run_department_table_totals
+    files = split_topic(small, "employee_changes", tempfile.mkdtemp(dir=work), 3)
+    src, store_path, ckpt = os.path.join(work, "src"), os.path.join(work, "depts"), os.path.join(work, "ckpt")
+    stage(files[:1], src)
+    run_department_table_totals(spark, src, store_path, ckpt).awaitTermination()
+    stage(files[1:], src)
+    run_department_table_totals(spark, src, store_path, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = KeyedStore(spark, store_path, "department", "_batch").read().select(
+        "department", "total_salary", "employee_count", "avg_salary")
+    assert_same(got, tables.department_table_totals(spark, small).toPandas(), ["department"])
