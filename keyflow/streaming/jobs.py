@@ -264,3 +264,50 @@ def run_department_table_totals(spark: SparkSession, source_folder: str, store_p
 
     return (sums.writeStream.outputMode("update").foreachBatch(apply)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def run_news_type_counts(spark: SparkSession, clicks_folder: str, inventory_dir: str, store_path: str,
+                         checkpoint: str, topic: str = "ad_clicks",
+                         max_files_per_trigger: int | None = None):
+    """Running clicks per news type kept as a named table that survives restarts.
+
+    Each micro-batch looks its clicks up in the inventory as it is at that
+    moment (re-read per batch, replicated when small), counts them per news
+    type and adds the counts to the stored totals as a new committed version
+    of the store; a replayed batch id is skipped. Rank the stored totals with
+    :func:`leaderboard` (ranking the full count table stays right even if
+    counts were ever to fall).
+    """
+    from keyflow.operators import changelog, joins
+    from keyflow.sources.topics import read_topic
+    store = KeyedStore(spark, store_path, "NewsType", "_batch")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        last = store.last_version()
+        if last is not None and batch_id <= last:
+            return
+        log = read_topic(spark, inventory_dir, "ad_inventory", ["msg_offset", "msg_key", "value"])
+        inventory = changelog.latest_per_key(log).select(F.col("msg_key").alias("_slot"),
+                                                         F.col("value.NewsType").alias("NewsType"))
+        per_slot = (batch.where(F.col("msg_key").isNotNull() & F.col("value").isNotNull())
+                         .groupBy("msg_key").agg(F.count(F.lit(1)).alias("n")))
+        counts = (joins.lookup_join(per_slot, inventory, F.col("msg_key"), "_slot", "inner", bound_source=log)
+                  .groupBy("NewsType").agg(F.sum("n").cast("long").alias("Clicks")))
+        current = store.read()
+        if current is not None:
+            counts = counts.unionByName(current.select("NewsType", "Clicks"))
+        totals = (counts.groupBy("NewsType").agg(F.sum("Clicks").cast("long").alias("Clicks"))
+                        .withColumn("_batch", F.lit(batch_id).cast("long"))
+                        .withColumn("_deleted", F.lit(False)))
+        store.apply(totals, batch_id)
+
+    stream = dedup_stream(read_topic_stream(spark, clicks_folder, topic, max_files_per_trigger))
+    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start())
+
+
+def leaderboard(store: KeyedStore, k: int = 3) -> DataFrame:
+    """Top ``k`` news types of a count store, by clicks then name."""
+    from keyflow.operators.aggregates import top_k
+    counts = store.read().select("NewsType", "Clicks")
+    return top_k(counts, k, [F.col("Clicks").desc(), F.col("NewsType").asc()]).select("rank", "NewsType", "Clicks")

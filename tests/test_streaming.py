@@ -126,3 +126,18 @@ def test_department_totals_stream_retracts(spark, small, work):
     got = KeyedStore(spark, store_path, "department", "_batch").read().select(
         "department", "total_salary", "employee_count", "avg_salary")
     assert_same(got, tables.department_table_totals(spark, small).toPandas(), ["department"])
+
+
+def test_news_type_leaderboard_stream(spark, small, work):
+    from keyflow.plans import clicks
+    from keyflow.streaming.jobs import leaderboard, run_news_type_counts
+    files = split_topic(small, "ad_clicks", tempfile.mkdtemp(dir=work), 3)
+    src, store_path, ckpt = os.path.join(work, "src"), os.path.join(work, "counts"), os.path.join(work, "ckpt")
+    stage(files[:1], src)
+    run_news_type_counts(spark, src, small, store_path, ckpt).awaitTermination()
+    stage(files[1:], src)
+    run_news_type_counts(spark, src, small, store_path, ckpt, max_files_per_trigger=1).awaitTermination()
+    store = KeyedStore(spark, store_path, "NewsType", "_batch")
+    assert_same(store.read().select("NewsType", "Clicks"),
+                clicks.clicks_per_news_type(spark, small).toPandas(), ["NewsType"])
+    assert_same(leaderboard(store), clicks.top_three_news_types(spark, small).toPandas(), ["rank"])
