@@ -21,28 +21,34 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """Return ``node, component`` with component = smallest node id reachable.
 
     Parallel edges are merged first, so a hub's fan-in is its number of
-    distinct neighbours; label minima are partial aggregates.
+    distinct neighbours; label minima are partial aggregates. The edge list
+    is checkpointed hash-partitioned by its first node, so each round
+    shuffles only the (much smaller) label table to meet it. Each round
+    carries the previous label along, so detecting convergence is a scan of
+    the round's checkpoint rather than another join.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    und = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.checkpoint()
+    und = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+                .repartition(parts, "a").checkpoint())
     nodes = (edges.select(F.col(src).alias("node"))
-             .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
+             .unionByName(edges.select(F.col(dst).alias("node"))).where(F.col("node").isNotNull()).distinct())
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offers = (und.join(labels.withColumnRenamed("node", "a"), "a")
                      .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
         merged = (labels.join(offers, "node", "left")
-                        .select("node", F.least("label", "offer").alias("label")))
-        jumped = (merged.alias("m").join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-                        .select(F.col("m.node").alias("node"),
-                                F.least(F.col("m.label"), F.col("p.label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                         .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                        .select("node", F.col("label").alias("old"),
+                                F.least("label", "offer").alias("label")))
+        jumped = (merged.alias("m")
+                  .join(merged.select(F.col("node").alias("_n"), F.col("label").alias("_l")),
+                        F.col("m.label") == F.col("_n"), "left")
+                  .select(F.col("m.node").alias("node"), F.col("m.old").alias("old"),
+                          F.least(F.col("m.label"), F.col("_l")).alias("label"))
+                  .checkpoint())
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break
     return labels.withColumnRenamed("label", "component")

@@ -29,6 +29,16 @@ FLAT_ITEM_COLUMNS = [
 ]
 
 
+def item_fields(*fields: str) -> Column:
+    """``InvoiceLineItems`` narrowed to ``fields`` (in that order).
+
+    Built with ``arrays_zip`` over the nested field arrays, which Catalyst
+    prunes down to the Parquet scan: the long item descriptions are neither
+    read nor shuffled unless asked for.
+    """
+    return F.arrays_zip(*[F.col(f"InvoiceLineItems.{f}") for f in fields]).alias("InvoiceLineItems")
+
+
 def is_prime(df_or_col) -> Column:
     col = df_or_col["CustomerType"] if isinstance(df_or_col, DataFrame) else df_or_col
     return matches_label(col, PRIME)

@@ -21,7 +21,7 @@ def exactly_once_invoice_fanout(spark: SparkSession, tables_dir: str) -> DataFra
     the exactly-once streaming runner commits together)."""
     inv = read_records(spark, tables_dir, INVOICES,
                        ["StoreID", "InvoiceNumber", "CustomerType", "CustomerCardNo", "TotalAmount",
-                        "InvoiceLineItems"])
+                        invoices.item_fields("ItemCode", "ItemQty", "TotalValue")])
     return fanout_rows(inv)
 
 

@@ -113,7 +113,8 @@ WHERE NOT coalesce(lower(DeliveryType) = 'takeaway', false)
 
 def flat_map_rekey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per line item keyed by its item code."""
-    inv = read_records(spark, tables_dir, TOPIC, ["InvoiceNumber", "StoreID", "InvoiceLineItems"])
+    inv = read_records(spark, tables_dir, TOPIC,
+                       ["InvoiceNumber", "StoreID", invoices.item_fields("ItemCode", "ItemQty", "TotalValue")])
     return records.flat_map_rekey(inv, "InvoiceLineItems", "ItemCode", ["ItemQty", "TotalValue"]) \
         .select("msg_offset", "position", "out_key", "InvoiceNumber", "StoreID", "ItemQty", "TotalValue")
 
@@ -146,7 +147,7 @@ def invoice_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each invoice's stated counts, totals and taxes checked against its items."""
     inv = read_records(spark, tables_dir, TOPIC,
                        ["InvoiceNumber", "NumberOfItems", "TotalAmount", "TaxableAmount",
-                        "CGST", "SGST", "CESS", "InvoiceLineItems"])
+                        "CGST", "SGST", "CESS", invoices.item_fields("TotalValue")])
     return invoices.consistency_check(inv).select("msg_offset", "InvoiceNumber", "valid", "reasons")
 
 
@@ -181,21 +182,30 @@ SELECT InvoiceNumber, msg_offset, StoreID, TotalAmount, copies FROM (
 """
 
 
-def _first_arrivals(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+def _first_arrivals(spark: SparkSession, tables_dir: str, columns: list[str],
+                    with_items_sold: bool = False) -> DataFrame:
+    """First arrival per invoice number with the given columns; with
+    ``with_items_sold`` also ``items_sold`` (sum of item quantities), derived
+    per row before the aggregation so only quantities are read and shuffled."""
     from keyflow.sources.topics import read_topic
-    inv = read_topic(spark, tables_dir, TOPIC, ["msg_offset", "InvoiceNumber", *columns])
-    return invoices.first_arrivals(inv, ["msg_offset", *columns])
+    inv = read_topic(spark, tables_dir, TOPIC,
+                     ["msg_offset", "InvoiceNumber", *columns, *(["InvoiceLineItems"] if with_items_sold else [])])
+    cols = ["msg_offset", *columns]
+    if with_items_sold:
+        inv = inv.withColumn("items_sold", invoices.item_quantity(F.col("InvoiceLineItems"))).drop("InvoiceLineItems")
+        cols.append("items_sold")
+    return invoices.first_arrivals(inv, cols)
 
 
 def store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices, revenue and items per store and UTC day, duplicates removed."""
     from keyflow.functions.times import epoch_day
-    first = _first_arrivals(spark, tables_dir, ["StoreID", "CreatedTime", "TotalAmount", "InvoiceLineItems"])
+    first = _first_arrivals(spark, tables_dir, ["StoreID", "CreatedTime", "TotalAmount"], with_items_sold=True)
     return (first.where((F.col("CreatedTime") > 0) & F.col("StoreID").isNotNull())
             .groupBy("StoreID", epoch_day(F.col("CreatedTime")).alias("day"))
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.coalesce(F.sum("TotalAmount"), F.lit(0.0)).alias("revenue"),
-                 F.sum(invoices.item_quantity(F.col("InvoiceLineItems"))).alias("items")))
+                 F.sum("items_sold").alias("items")))
 
 
 _FIRST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY InvoiceNumber ORDER BY msg_offset) AS rn
@@ -211,7 +221,7 @@ FROM {_FIRST} WHERE CreatedTime > 0 AND StoreID IS NOT NULL GROUP BY ALL
 
 def top_products_per_store(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` best-selling products per store by quantity."""
-    inv = read_records(spark, tables_dir, TOPIC, ["StoreID", "InvoiceLineItems"])
+    inv = read_records(spark, tables_dir, TOPIC, ["StoreID", invoices.item_fields("ItemCode", "ItemQty")])
     items = (inv.where(F.col("StoreID").isNotNull())
              .select("StoreID", F.explode("InvoiceLineItems").alias("it"))
              .where(F.col("it.ItemCode").isNotNull())
@@ -256,11 +266,11 @@ FROM {_FIRST} WHERE CustomerCardNo IS NOT NULL GROUP BY ALL
 
 def delivery_state_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home-delivery invoices and items per state and city, as sent."""
-    first = _first_arrivals(spark, tables_dir, ["DeliveryType", "DeliveryAddress", "InvoiceLineItems"])
+    first = _first_arrivals(spark, tables_dir, ["DeliveryType", "DeliveryAddress"], with_items_sold=True)
     return (first.where(invoices.is_home_delivery() & F.col("DeliveryAddress").isNotNull())
             .groupBy(F.col("DeliveryAddress.State").alias("State"), F.col("DeliveryAddress.City").alias("City"))
             .agg(F.count(F.lit(1)).alias("invoices"),
-                 F.sum(invoices.item_quantity(F.col("InvoiceLineItems"))).alias("items")))
+                 F.sum("items_sold").alias("items")))
 
 
 DELIVERY_STATE_DEMAND_SQL = f"""

@@ -24,10 +24,11 @@ def _normalise_time(df: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, tables_dir: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
+               columns: list | None = None) -> DataFrame:
     """Read one topic dump, keeping duplicates (every message as stored).
 
-    ``columns`` restricts the read to those top-level columns.
+    ``columns`` (names or Column expressions) restricts the read; nested
+    fields referenced by the expressions are all the scan reads.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if columns:
@@ -51,9 +52,15 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, tables_dir: str, name: str,
-                 columns: list[str] | None = None) -> DataFrame:
-    """Read a topic dump with redelivered copies removed."""
-    cols = None if columns is None else list(dict.fromkeys(["msg_offset", *columns]))
+                 columns: list | None = None) -> DataFrame:
+    """Read a topic dump with redelivered copies removed.
+
+    Project before deduplicating: only the listed columns (names or Column
+    expressions) are read and shuffled.
+    """
+    cols = None
+    if columns is not None:
+        cols = ["msg_offset"] + [c for c in columns if not (isinstance(c, str) and c == "msg_offset")]
     return distinct_records(read_topic(spark, tables_dir, name, cols))
 
 
