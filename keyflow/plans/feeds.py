@@ -32,7 +32,10 @@ def json_invoice_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole JSON invoice job; returns the masked per-item records of every
     parsed invoice (shipments, notifications and the quarantine are written
     by the streaming runner)."""
-    parsed = parsed_json_invoices(spark, tables_dir).where(F.col("status") == "ok")
+    # Invalid records carry null item lists, so flattening alone drops them;
+    # no status filter is needed (it would be pushed below the deduplication
+    # and parse every document again).
+    parsed = parsed_json_invoices(spark, tables_dir)
     return invoices.flatten_line_items(invoices.mask_invoice_pii(parsed))
 
 
