@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from keyflow.operators.joins import replicate_if_small
+
 
 def frequent_pairs(baskets: DataFrame, basket: str, item: str, min_support: int) -> DataFrame:
     """``item_a < item_b`` pairs contained in at least ``min_support`` baskets,
@@ -22,7 +24,9 @@ def frequent_pairs(baskets: DataFrame, basket: str, item: str, min_support: int)
     occ = baskets.where(F.col(item).isNotNull()).select(basket, item).distinct()
     item_support = occ.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
     frequent = item_support.where(F.col("_n") >= min_support)
-    kept = occ.join(frequent.select(item), item, "left_semi")
+    # At most (item occurrences / min_support) items can be frequent; the
+    # set is replicated to the tasks when its counted size allows.
+    kept = occ.join(replicate_if_small(frequent.select(item)), item, "left_semi")
     per_basket = kept.groupBy(basket).agg(F.array_sort(F.collect_list(item)).alias("_items"))
     n = F.size("_items")
     idx = F.sequence(F.lit(0), n - 1)

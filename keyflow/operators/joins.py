@@ -97,6 +97,27 @@ def lookup_join(stream: DataFrame, table: DataFrame, stream_key: Column, table_k
                 how: str = "inner", bound_source: DataFrame | None = None) -> DataFrame:
     """Look each stream record's key up in a current table replicated to
     every task (when its size allows); misses drop out for ``inner`` and get
-    nulls for ``left``."""
+    nulls for ``left``.
+
+    For ``left``, records with a null key cannot match and bypass the join:
+    in a shuffled join they would all hash to one partition.
+    """
     dim = replicate_if_small(table, bound_source)
-    return stream.join(dim, stream_key == dim[table_key], how)
+    if how != "left":
+        return stream.join(dim, stream_key == dim[table_key], how)
+    keyed = stream.where(stream_key.isNotNull()).join(dim, stream_key == dim[table_key], "left")
+    nulls = stream.where(stream_key.isNull()).select(
+        *stream.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+    return keyed.unionByName(nulls)
+
+
+def anti_join_on_key(left: DataFrame, right_keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``left`` whose ``key`` is null or absent from ``right_keys``.
+
+    Null keys never match, so those rows bypass the join (a shuffled join
+    would hash them all to one partition); the right side is reduced to its
+    distinct keys first (a partial aggregate).
+    """
+    keys = right_keys.select(key).where(F.col(key).isNotNull()).distinct()
+    matched_side = left.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    return matched_side.unionByName(left.where(F.col(key).isNull()))
