@@ -99,12 +99,15 @@ def run_json_invoice_consumer(spark: SparkSession, source_folder: str, output: s
 
 def run_materialized_table(spark: SparkSession, source_folder: str, store_path: str, checkpoint: str,
                            topic: str = "price_ticks", max_files_per_trigger: int | None = None,
-                           value_cols: list[str] | None = None):
+                           value_cols: list[str] | None = None, interval_seconds: int | None = None):
     """Keep a changelog topic's current table persisted under ``store_path``.
 
     Each micro-batch is reduced to its latest record per key and merged into
     the :class:`KeyedStore` as a new committed version; a batch replayed
-    after a restart is recognised by its id and skipped.
+    after a restart is recognised by its id and skipped. With
+    ``interval_seconds`` the query runs continuously on that trigger, so only
+    the last update per key in each interval reaches the table (commit-interval
+    coalescing); otherwise it processes what is available and stops.
     """
     store = KeyedStore(spark, store_path, "msg_key", "msg_offset")
 
@@ -112,8 +115,10 @@ def run_materialized_table(spark: SparkSession, source_folder: str, store_path:
         store.apply(changelog_batch(batch, value_cols=value_cols), batch_id)
 
     stream = read_topic_stream(spark, source_folder, topic, max_files_per_trigger)
-    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if interval_seconds:
+        return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
+    return writer.trigger(availableNow=True).start()
 
 
 def run_word_count(spark: SparkSession, source_folder: str, store_path: str, checkpoint: str,
@@ -311,3 +316,51 @@ def leaderboard(store: KeyedStore, k: int = 3) -> DataFrame:
     from keyflow.operators.aggregates import top_k
     counts = store.read().select("NewsType", "Clicks")
     return top_k(counts, k, [F.col("Clicks").desc(), F.col("NewsType").asc()]).select("rank", "NewsType", "Clicks")
+
+
+def run_avro_invoice_consumer(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
+                              topic: str = "pos_invoices"):
+    """Typed-invoice job as one stream: ``loyalty`` notifications keyed by
+    card and masked per-item records keyed by store, both as JSON text that
+    leaves out null fields, committed together per micro-batch."""
+    from keyflow.sources.sinks import json_without_nulls
+    stream = dedup_stream(read_topic_stream(spark, source_folder, topic))
+    notes = invoices.loyalty_notifications(stream).where(F.col("CustomerCardNo").isNotNull())
+    items = invoices.flatten_line_items(invoices.mask_invoice_pii(stream))
+    loyalty = notes.select(F.lit("loyalty").alias("route"), "msg_offset", F.col("CustomerCardNo").alias("out_key"),
+                           json_without_nulls(["InvoiceNumber", "CustomerCardNo", "TotalAmount",
+                                               "EarnedLoyaltyPoints"]).alias("value"))
+    records = items.select(F.lit("items").alias("route"), "msg_offset", F.col("StoreID").alias("out_key"),
+                           json_without_nulls(invoices.FLAT_ITEM_COLUMNS).alias("value"))
+    return publish(loyalty.unionByName(records), output, checkpoint, partition_by=["route"])
+
+
+def run_xml_order_router(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
+                         topic: str = "xml_order_feed"):
+    """XML order job as one stream: every record lands in exactly one route
+    (``india``, ``abroad`` or ``error``). Valid orders are keyed by order id;
+    errors keep the raw key and raw text and are keyed by their tag."""
+    from keyflow.sources import xml_feed
+    stream = dedup_stream(read_topic_stream(spark, source_folder, topic))
+    routed = xml_feed.route_orders(xml_feed.order_tag(xml_feed.parse_orders(stream)))
+    rows = routed.select("route", "msg_offset", "out_key", "orderTag", F.col("msg_key").alias("raw_key"),
+                         F.col("value").alias("raw_value"))
+    return publish(rows, output, checkpoint, partition_by=["route"])
+
+
+def run_uppercase_values(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
+                         topic: str = "text_lines"):
+    """Upper-cased values written keyed as the input."""
+    from keyflow.operators.records import uppercase_values
+    stream = dedup_stream(read_topic_stream(spark, source_folder, topic))
+    return publish(uppercase_values(stream).select("msg_offset", F.col("msg_key").alias("key"),
+                                                   F.col("value_upper").alias("value")), output, checkpoint)
+
+
+def run_stream_listener(spark: SparkSession, source_folder: str, log_folder: str, checkpoint: str,
+                        topic: str = "text_lines"):
+    """Every record as received (copies included) appended to a JSON log
+    folder - a distributed log rather than lines printed by one process."""
+    stream = read_topic_stream(spark, source_folder, topic)
+    return publish(stream.select("msg_offset", "msg_partition", "msg_key", "value"), log_folder, checkpoint,
+                   fmt="json")

@@ -141,3 +141,48 @@ def test_news_type_leaderboard_stream(spark, small, work):
     assert_same(store.read().select("NewsType", "Clicks"),
                 clicks.clicks_per_news_type(spark, small).toPandas(), ["NewsType"])
     assert_same(leaderboard(store), clicks.top_three_news_types(spark, small).toPandas(), ["rank"])
+
+
+def test_xml_router_stream_routes_every_record_once(spark, small, work):
+    from keyflow.plans import feeds
+    from keyflow.streaming.jobs import run_xml_order_router
+    files = split_topic(small, "xml_order_feed", tempfile.mkdtemp(dir=work), 2)
+    src, out, ckpt = os.path.join(work, "src"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stage(files[:1], src)
+    run_xml_order_router(spark, src, out, ckpt).awaitTermination()
+    stage(files[1:], src)
+    run_xml_order_router(spark, src, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out).select("msg_offset", "route", "out_key", "orderTag")
+    assert got.count() == got.select("msg_offset").distinct().count()
+    assert_same(got, feeds.xml_order_router(spark, small).toPandas(), ["msg_offset"])
+
+
+def test_avro_consumer_stream_json_outputs(spark, small, work):
+    import json as jsonlib
+    from keyflow.plans import retail
+    from keyflow.streaming.jobs import run_avro_invoice_consumer
+    files = split_topic(small, "pos_invoices", tempfile.mkdtemp(dir=work), 2)
+    src, out, ckpt = os.path.join(work, "src"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stage(files, src)
+    run_avro_invoice_consumer(spark, src, out, ckpt).awaitTermination()
+    routed = spark.read.parquet(out)
+    items = routed.where(F.col("route") == "items")
+    assert items.count() == retail.avro_invoice_consumer(spark, small).count()
+    for r in items.limit(200).collect():
+        doc = jsonlib.loads(r["value"])
+        assert all(v is not None for v in doc.values())
+        assert "CustomerCardNo" not in doc and "AddressLine" not in doc
+
+
+def test_uppercase_and_listener_streams(spark, small, work):
+    from keyflow.streaming.jobs import run_stream_listener, run_uppercase_values
+    files = split_topic(small, "text_lines", tempfile.mkdtemp(dir=work), 2)
+    src = os.path.join(work, "src")
+    stage(files, src)
+    up, log = os.path.join(work, "up"), os.path.join(work, "log")
+    run_uppercase_values(spark, src, up, os.path.join(work, "ck1")).awaitTermination()
+    run_stream_listener(spark, src, log, os.path.join(work, "ck2")).awaitTermination()
+    expected = text.uppercase_values(spark, small).select("msg_offset", F.col("msg_key").alias("key"),
+                                                          F.col("value_upper").alias("value"))
+    assert_same(spark.read.parquet(up), expected.toPandas(), ["msg_offset"])
+    assert spark.read.json(log).count() == text.stream_listener_log(spark, small).count()
