@@ -364,3 +364,76 @@ def run_stream_listener(spark: SparkSession, source_folder: str, log_folder: str
     stream = read_topic_stream(spark, source_folder, topic)
     return publish(stream.select("msg_offset", "msg_partition", "msg_key", "value"), log_folder, checkpoint,
                    fmt="json")
+
+
+TIMED_STATE = T.StructType([T.StructField("max_valid", T.LongType()),
+                            T.StructField("last_offset", T.LongType())])
+
+
+def _fallback_times(out_schema: T.StructType):
+    names = [f.name for f in out_schema.fields]
+
+    def assign(key, pdfs, state):
+        """Per source partition: the largest valid payload time seen so far.
+
+        Rows are taken in offset order; a row keeps its own time when positive,
+        else takes the running maximum; rows with neither are dropped.
+        """
+        best, last = state.get if state.exists else (None, -1)
+        frames = list(pdfs)
+        if not frames:
+            return
+        rows = pd.concat(frames).sort_values("msg_offset")
+        rows = rows[rows["msg_offset"] > last]
+        if rows.empty:
+            return
+        own = rows["CreatedTime"].where(rows["CreatedTime"] > 0)
+        seen = own.cummax()
+        if best is not None:
+            seen = seen.fillna(best).clip(lower=best)
+        event = own.fillna(seen)
+        out = rows.assign(event_ms=event)[event.notna()]
+        top = seen.max()
+        state.update((None if pd.isna(top) else int(top), int(rows["msg_offset"].iloc[-1])))
+        if not out.empty:
+            out = out.assign(event_ms=out["event_ms"].astype("int64"))
+            yield out[names]
+    return assign
+
+
+def fallback_time_stream(stream: DataFrame, columns: list[str]) -> DataFrame:
+    """Event times for a stream with the per-partition fallback, as state
+    keyed by source partition (each topic partition is consumed in offset
+    order by one task anyway). Adds ``event_ms`` and ``event_time``."""
+    fields = {f.name: f for f in stream.schema.fields}
+    base = ["msg_offset", "msg_partition", "CreatedTime"]
+    keep = base + [c for c in columns if c not in base]
+    out_schema = T.StructType([fields[c] for c in keep] + [T.StructField("event_ms", T.LongType())])
+    timed = (stream.select(*keep).groupBy("msg_partition")
+                   .applyInPandasWithState(_fallback_times(out_schema), out_schema, TIMED_STATE, "append",
+                                           GroupStateTimeout.NoTimeout))
+    return timed.withColumn("event_time", F.timestamp_millis("event_ms"))
+
+
+def run_store_window_counts(spark: SparkSession, source_folder: str, store_path: str, checkpoint: str,
+                            topic: str = "pos_invoices", delay: str = "1435 minutes",
+                            max_files_per_trigger: int | None = None):
+    """Invoices per store and 5-minute event-time window, emitted as windows
+    change (update mode) and upserted into a store keyed by (store, window).
+    State for a window is dropped once the watermark (latest event time minus
+    ``delay``) passes its end."""
+    stream = dedup_stream(read_topic_stream(spark, source_folder, topic, max_files_per_trigger))
+    timed = fallback_time_stream(stream, ["msg_key"]).where(F.col("msg_key").isNotNull())
+    counts = (timed.withWatermark("event_time", delay)
+                   .groupBy(F.col("msg_key").alias("StoreID"), F.window("event_time", "5 minutes"))
+                   .agg(F.count(F.lit(1)).alias("count")))
+    store = KeyedStore(spark, store_path, ["StoreID", "window_start"], "_batch")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("StoreID", F.col("window.start").alias("window_start"),
+                            F.col("window.end").alias("window_end"), "count",
+                            F.lit(batch_id).cast("long").alias("_batch"), F.lit(False).alias("_deleted"))
+        store.apply(rows, batch_id)
+
+    return (counts.writeStream.outputMode("update").foreachBatch(apply)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

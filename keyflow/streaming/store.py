@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 class KeyedStore:
-    """Latest-per-key table under ``path`` (a folder on shared storage)."""
+    """Latest-per-key table under ``path`` (a folder on shared storage).
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order_col: str,
+    ``key`` is one column name or a list of them (a composite key).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key, order_col: str,
                  deleted_col: str = "_deleted"):
-        self.spark, self.path, self.key, self.order_col = spark, path.rstrip("/"), key, order_col
+        self.spark, self.path, self.order_col = spark, path.rstrip("/"), order_col
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.deleted_col = deleted_col
 
     # -- commit bookkeeping (marker files through the Hadoop file system) --
@@ -69,10 +73,10 @@ class KeyedStore:
             return False
         current = self.read_all()
         merged = batch if current is None else current.unionByName(batch)
-        latest = (merged.groupBy(self.key)
-                        .agg(F.max_by(F.struct(*[c for c in merged.columns if c != self.key]),
+        latest = (merged.groupBy(*self.keys)
+                        .agg(F.max_by(F.struct(*[c for c in merged.columns if c not in self.keys]),
                                       F.col(self.order_col)).alias("_r"))
-                        .select(self.key, "_r.*"))
+                        .select(*self.keys, "_r.*"))
         latest.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
         self._commit(batch_id)
         return True

@@ -186,3 +186,17 @@ def test_uppercase_and_listener_streams(spark, small, work):
                                                           F.col("value_upper").alias("value"))
     assert_same(spark.read.parquet(up), expected.toPandas(), ["msg_offset"])
     assert spark.read.json(log).count() == text.stream_listener_log(spark, small).count()
+
+
+def test_store_window_counts_stream_equals_batch(spark, small, work):
+    from keyflow.plans import windows
+    from keyflow.streaming.jobs import run_store_window_counts
+    files = split_topic(small, "pos_invoices", tempfile.mkdtemp(dir=work), 3)
+    src, store_path, ckpt = os.path.join(work, "src"), os.path.join(work, "wc"), os.path.join(work, "ckpt")
+    stage(files[:1], src)
+    run_store_window_counts(spark, src, store_path, ckpt).awaitTermination()
+    stage(files[1:], src)
+    run_store_window_counts(spark, src, store_path, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = KeyedStore(spark, store_path, ["StoreID", "window_start"], "_batch").read().select(
+        "StoreID", "window_start", "window_end", "count")
+    assert_same(got, windows.store_invoice_window_counts(spark, small).toPandas(), ["StoreID", "window_start"])
