@@ -401,15 +401,22 @@ def _fallback_times(out_schema: T.StructType):
     return assign
 
 
-def fallback_time_stream(stream: DataFrame, columns: list[str]) -> DataFrame:
+def fallback_time_stream(stream: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
     """Event times for a stream with the per-partition fallback, as state
     keyed by source partition (each topic partition is consumed in offset
-    order by one task anyway). Adds ``event_ms`` and ``event_time``."""
+    order by one task anyway). Adds ``event_ms`` and ``event_time``.
+
+    ``keys`` (default ``["msg_partition"]``) lets several topics share the
+    one stateful step a streaming query may have, e.g. ``["side",
+    "msg_partition"]`` over a tagged union.
+    """
+    keys = keys or ["msg_partition"]
     fields = {f.name: f for f in stream.schema.fields}
     base = ["msg_offset", "msg_partition", "CreatedTime"]
-    keep = base + [c for c in columns if c not in base]
+    keep = base + [c for c in [*keys, *columns] if c not in base]
+    keep = list(dict.fromkeys(keep))
     out_schema = T.StructType([fields[c] for c in keep] + [T.StructField("event_ms", T.LongType())])
-    timed = (stream.select(*keep).groupBy("msg_partition")
+    timed = (stream.select(*keep).groupBy(*keys)
                    .applyInPandasWithState(_fallback_times(out_schema), out_schema, TIMED_STATE, "append",
                                            GroupStateTimeout.NoTimeout))
     return timed.withColumn("event_time", F.timestamp_millis("event_ms"))
@@ -437,3 +444,44 @@ def run_store_window_counts(spark: SparkSession, source_folder: str, store_path:
 
     return (counts.writeStream.outputMode("update").foreachBatch(apply)
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def payment_status_stream(requests: DataFrame, confirmations: DataFrame, window_ms: int = 300_000,
+                          delay: str = "1435 minutes") -> DataFrame:
+    """Stream-stream join of payment requests and confirmations of the same
+    key whose event times lie within ``window_ms`` of each other.
+
+    Both sides carry a watermark; the time-range condition lets Spark evict
+    buffered rows once the watermark has passed their window, which bounds
+    the join state. A streaming query allows one Python state step, which a
+    join's two inputs cannot share, so the stream form takes the payload time
+    where it is valid and skips records without one (the batch job applies
+    the per-partition fallback to them).
+    """
+    def timed(df: DataFrame) -> DataFrame:
+        # Copies repeat the whole row, event time included, so they are
+        # removed within the event-time watermark (one watermark per input).
+        return (df.where(F.col("CreatedTime") > 0)
+                  .withColumn("event_time", F.timestamp_millis("CreatedTime"))
+                  .withWatermark("event_time", delay)
+                  .dropDuplicatesWithinWatermark(["msg_offset"]))
+    req = timed(requests).select(F.col("msg_offset").alias("request_offset"), F.col("msg_key").alias("r_key"),
+                                 F.col("event_time").alias("r_time"), "TransactionID", F.col("OTP").alias("r_otp"))
+    conf = timed(confirmations).select(F.col("msg_offset").alias("confirmation_offset"),
+                                       F.col("msg_key").alias("c_key"), F.col("event_time").alias("c_time"),
+                                       F.col("OTP").alias("c_otp"))
+    span = F.expr(f"INTERVAL {window_ms} MILLISECONDS")
+    joined = req.join(conf, (F.col("r_key") == F.col("c_key"))
+                      & (F.col("c_time") >= F.col("r_time") - span)
+                      & (F.col("c_time") <= F.col("r_time") + span), "inner")
+    status = F.when(F.coalesce(F.col("r_otp") == F.col("c_otp"), F.lit(False)), F.lit("Success")) \
+              .otherwise(F.lit("Failure"))
+    return joined.select("request_offset", "confirmation_offset", "TransactionID", status.alias("Status"))
+
+
+def run_payment_status_join(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None):
+    """Payment status pairs appended to ``output`` as both streams arrive."""
+    requests = read_topic_stream(spark, source_folder, "payment_requests", max_files_per_trigger)
+    confirmations = read_topic_stream(spark, source_folder, "payment_confirmations", max_files_per_trigger)
+    return publish(payment_status_stream(requests, confirmations), output, checkpoint)

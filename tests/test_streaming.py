@@ -200,3 +200,24 @@ def test_store_window_counts_stream_equals_batch(spark, small, work):
     got = KeyedStore(spark, store_path, ["StoreID", "window_start"], "_batch").read().select(
         "StoreID", "window_start", "window_end", "count")
     assert_same(got, windows.store_invoice_window_counts(spark, small).toPandas(), ["StoreID", "window_start"])
+
+
+def test_payment_join_stream_equals_batch(spark, small, work):
+    from keyflow.plans import payments
+    from keyflow.streaming.jobs import run_payment_status_join
+    tmp = tempfile.mkdtemp(dir=work)
+    req = split_topic(small, "payment_requests", tmp, 2)
+    conf = split_topic(small, "payment_confirmations", tmp, 2)
+    src, out, ckpt = os.path.join(work, "src"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stage(req[:1] + conf[:1], src)
+    run_payment_status_join(spark, src, out, ckpt).awaitTermination()
+    stage(req[1:] + conf[1:], src)
+    run_payment_status_join(spark, src, out, ckpt).awaitTermination()
+    # The stream form pairs records whose payload times are both valid.
+    valid_req = spark.read.parquet(os.path.join(small, "payment_requests.parquet")) \
+        .where(F.col("CreatedTime") > 0).select(F.col("msg_offset").alias("request_offset")).distinct()
+    valid_conf = spark.read.parquet(os.path.join(small, "payment_confirmations.parquet")) \
+        .where(F.col("CreatedTime") > 0).select(F.col("msg_offset").alias("confirmation_offset")).distinct()
+    expected = (payments.payment_status_join(spark, small)
+                .join(valid_req, "request_offset", "left_semi").join(valid_conf, "confirmation_offset", "left_semi"))
+    assert_same(spark.read.parquet(out), expected.toPandas(), ["request_offset", "confirmation_offset"])
