@@ -218,3 +218,48 @@ def test_approximate_aggregates_within_bounds(spark, tables_dir):
             hi = sum(v <= est for v in vals)
             target = p * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def _xml_fields(value):
+    from decimal import Decimal, InvalidOperation
+    if value is None:
+        return (False, None, None, None, None)
+    try:
+        root = ET.fromstring(value)
+    except ET.ParseError:
+        return (False, None, None, None, None)
+    if root.tag != "order":
+        return (False, None, None, None, None)
+
+    def text_of(el, name):
+        child = None if el is None else el.find(name)
+        return None if child is None else (child.text or "")
+    ship = root.find("ship-to")
+    ship_row = None if ship is None else tuple(text_of(ship, f) for f in ("name", "address", "city", "country"))
+    items = []
+    for it in root.findall("item"):
+        q = text_of(it, "quantity")
+        try:
+            qty = int(q.strip()) if q is not None and q.strip().lstrip("+-").isdigit() else None
+        except ValueError:
+            qty = None
+        p = text_of(it, "price")
+        try:
+            price = None if p is None else float(Decimal(p.strip()))
+        except InvalidOperation:
+            price = None
+        items.append((text_of(it, "title"), text_of(it, "note"), qty, price))
+    return (True, root.get("order-id"), text_of(root, "order-by"), ship_row, items or None)
+
+
+def test_xml_order_ingest_fields(spark, tables_dir):
+    expected = {r["msg_offset"]: _xml_fields(r["value"]) for r in rows(tables_dir, "xml_order_feed")}
+    got = {}
+    for r in feeds.xml_order_ingest(spark, tables_dir).collect():
+        ship = None if r["shipTo"] is None else tuple(r["shipTo"])
+        items = None if r["item"] is None else [
+            (i["title"], i["note"], i["quantity"], None if i["price"] is None else float(i["price"])) for i in r["item"]]
+        got[r["msg_offset"]] = (r["parsed"], r["orderId"], r["orderBy"], ship, items)
+    assert got.keys() == expected.keys()
+    bad = {k: (got[k], expected[k]) for k in got if got[k] != expected[k]}
+    assert not bad, list(bad.items())[:3]
