@@ -39,12 +39,13 @@ def item_fields(*fields: str) -> Column:
     return F.arrays_zip(*[F.col(f"InvoiceLineItems.{f}") for f in fields]).alias("InvoiceLineItems")
 
 
-def is_prime(df_or_col) -> Column:
-    col = df_or_col["CustomerType"] if isinstance(df_or_col, DataFrame) else df_or_col
-    return matches_label(col, PRIME)
+def is_prime(col: Column | None = None) -> Column:
+    """CustomerType is 'prime' ignoring case (null is not prime)."""
+    return matches_label(F.col("CustomerType") if col is None else col, PRIME)
 
 
 def is_home_delivery(col: Column | None = None) -> Column:
+    """DeliveryType is 'home-delivery' ignoring case (null is not)."""
     return matches_label(F.col("DeliveryType") if col is None else col, HOME_DELIVERY)
 
 
@@ -52,7 +53,7 @@ def invoice_filter(df: DataFrame, mode: str = "prime") -> DataFrame:
     """Keep prime-customer invoices (``mode='prime'``) or home deliveries
     (``mode='home'``), comparing labels ignoring case; null never matches."""
     if mode == "prime":
-        return df.where(is_prime(F.col("CustomerType")))
+        return df.where(is_prime())
     if mode == "home":
         return df.where(is_home_delivery())
     raise ValueError(f"unknown invoice filter mode {mode!r}")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflow.operators import aggregates, invoices, records
 from keyflow.schemas import INVOICE_FIELDS
-from keyflow.sources.topics import read_records
+from keyflow.functions.times import epoch_day, millis_to_timestamp, positive_millis
+from keyflow.sources.topics import read_records, read_topic
 
 TOPIC = "pos_invoices"
 
@@ -130,7 +131,6 @@ FROM (SELECT *, unnest(range(1, len(InvoiceLineItems) + 1)) AS pos FROM {_DISTIN
 def repartition_by_key(spark: SparkSession, tables_dir: str, num_partitions: int = 16) -> DataFrame:
     """Every invoice record (copies included), hash-placed so that all
     records of one key share a partition."""
-    from keyflow.sources.topics import read_topic
     inv = read_topic(spark, tables_dir, TOPIC, ["msg_offset", "msg_key", "InvoiceNumber"])
     return records.repartition_by_key(inv, num_partitions)
 
@@ -168,7 +168,6 @@ SELECT msg_offset, InvoiceNumber, reasons = '' AS valid, reasons FROM r
 
 def invoice_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival per invoice number, with the number of copies seen."""
-    from keyflow.sources.topics import read_topic
     inv = read_topic(spark, tables_dir, TOPIC, ["msg_offset", "InvoiceNumber", "StoreID", "TotalAmount"])
     return invoices.first_arrivals(inv, ["msg_offset", "StoreID", "TotalAmount"]) \
         .select("InvoiceNumber", "msg_offset", "StoreID", "TotalAmount", "copies")
@@ -187,7 +186,6 @@ def _first_arrivals(spark: SparkSession, tables_dir: str, columns: list[str],
     """First arrival per invoice number with the given columns; with
     ``with_items_sold`` also ``items_sold`` (sum of item quantities), derived
     per row before the aggregation so only quantities are read and shuffled."""
-    from keyflow.sources.topics import read_topic
     inv = read_topic(spark, tables_dir, TOPIC,
                      ["msg_offset", "InvoiceNumber", *columns, *(["InvoiceLineItems"] if with_items_sold else [])])
     cols = ["msg_offset", *columns]
@@ -199,7 +197,6 @@ def _first_arrivals(spark: SparkSession, tables_dir: str, columns: list[str],
 
 def store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices, revenue and items per store and UTC day, duplicates removed."""
-    from keyflow.functions.times import epoch_day
     first = _first_arrivals(spark, tables_dir, ["StoreID", "CreatedTime", "TotalAmount"], with_items_sold=True)
     return (first.where((F.col("CreatedTime") > 0) & F.col("StoreID").isNotNull())
             .groupBy("StoreID", epoch_day(F.col("CreatedTime")).alias("day"))
@@ -243,7 +240,6 @@ WHERE rank <= 5
 
 def customer_spend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card: invoices, spend, first and last purchase, home-delivery share."""
-    from keyflow.functions.times import millis_to_timestamp, positive_millis
     first = _first_arrivals(spark, tables_dir, ["CustomerCardNo", "TotalAmount", "CreatedTime", "DeliveryType"])
     t = positive_millis(F.col("CreatedTime"))
     return (first.where(F.col("CustomerCardNo").isNotNull())

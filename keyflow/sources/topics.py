@@ -9,8 +9,6 @@ prunes the Parquet scan (nested fields included).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from keyflow.functions.times import utc_message_time
@@ -78,8 +76,3 @@ def read_topic_stream(spark: SparkSession, folder: str, name: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _normalise_time(reader.parquet(folder))
-
-
-def topic_folder(tables_dir: str) -> str:
-    """The folder holding the topic dumps (for streaming sources)."""
-    return os.path.abspath(tables_dir)

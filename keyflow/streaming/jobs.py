@@ -12,10 +12,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.operators import invoices
-from keyflow.operators.records import tokenize
-from keyflow.sources.sinks import publish
-from keyflow.sources.topics import read_topic_stream
+from keyflow.operators import changelog, invoices, joins
+from keyflow.operators.aggregates import top_k
+from keyflow.operators.records import tokenize, uppercase_values
+from keyflow.schemas import INVOICE_FIELDS
+from keyflow.sources import xml_feed
+from keyflow.sources.json_feed import parse_invoice_json
+from keyflow.sources.sinks import json_without_nulls, publish
+from keyflow.sources.topics import read_topic, read_topic_stream
 from keyflow.streaming.store import KeyedStore, changelog_batch
 
 # Redelivered copies repeat the whole row (broker time included); rows more
@@ -24,16 +28,6 @@ from keyflow.streaming.store import KeyedStore, changelog_batch
 # broker times across files.
 DEDUP_HORIZON = "1 day"
 
-FANOUT_SCHEMA = T.StructType([
-    T.StructField("route", T.StringType()),
-    T.StructField("msg_offset", T.LongType()),
-    T.StructField("out_key", T.StringType()),
-    T.StructField("InvoiceNumber", T.StringType()),
-    T.StructField("ItemCode", T.StringType()),
-    T.StructField("ItemQty", T.IntegerType()),
-    T.StructField("TotalValue", T.DoubleType()),
-    T.StructField("EarnedLoyaltyPoints", T.DoubleType()),
-])
 
 
 def dedup_stream(df: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
@@ -74,8 +68,6 @@ def run_json_invoice_consumer(spark: SparkSession, source_folder: str, output: s
     """JSON invoice job as one stream: parsed invoices fan out to
     ``shipment``, ``loyalty`` and ``items`` routes and unparseable values to
     ``quarantine`` (raw text with its offset), all committed together."""
-    from keyflow.schemas import INVOICE_FIELDS
-    from keyflow.sources.json_feed import parse_invoice_json
     stream = dedup_stream(read_topic_stream(spark, source_folder, topic))
     parsed = parse_invoice_json(stream)
     ok = parsed.where(F.col("status") == "ok")
@@ -250,7 +242,6 @@ def run_department_table_totals(spark: SparkSession, source_folder: str, store_p
     signed rows from the stateful step feed an update-mode aggregation whose
     changed groups are upserted into a keyed store (emptied groups become
     deletes)."""
-    from keyflow.operators.aggregates import signed_salary_measures
     store = KeyedStore(spark, store_path, "department", "_batch")
     stream = dedup_stream(read_topic_stream(spark, source_folder, topic, max_files_per_trigger))
     signed = signed_employee_changes_stream(stream)
@@ -283,8 +274,6 @@ def run_news_type_counts(spark: SparkSession, clicks_folder: str, inventory_dir:
     :func:`leaderboard` (ranking the full count table stays right even if
     counts were ever to fall).
     """
-    from keyflow.operators import changelog, joins
-    from keyflow.sources.topics import read_topic
     store = KeyedStore(spark, store_path, "NewsType", "_batch")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -313,7 +302,6 @@ def run_news_type_counts(spark: SparkSession, clicks_folder: str, inventory_dir:
 
 def leaderboard(store: KeyedStore, k: int = 3) -> DataFrame:
     """Top ``k`` news types of a count store, by clicks then name."""
-    from keyflow.operators.aggregates import top_k
     counts = store.read().select("NewsType", "Clicks")
     return top_k(counts, k, [F.col("Clicks").desc(), F.col("NewsType").asc()]).select("rank", "NewsType", "Clicks")
 
@@ -323,7 +311,6 @@ def run_avro_invoice_consumer(spark: SparkSession, source_folder: str, output: s
     """Typed-invoice job as one stream: ``loyalty`` notifications keyed by
     card and masked per-item records keyed by store, both as JSON text that
     leaves out null fields, committed together per micro-batch."""
-    from keyflow.sources.sinks import json_without_nulls
     stream = dedup_stream(read_topic_stream(spark, source_folder, topic))
     notes = invoices.loyalty_notifications(stream).where(F.col("CustomerCardNo").isNotNull())
     items = invoices.flatten_line_items(invoices.mask_invoice_pii(stream))
@@ -340,7 +327,6 @@ def run_xml_order_router(spark: SparkSession, source_folder: str, output: str, c
     """XML order job as one stream: every record lands in exactly one route
     (``india``, ``abroad`` or ``error``). Valid orders are keyed by order id;
     errors keep the raw key and raw text and are keyed by their tag."""
-    from keyflow.sources import xml_feed
     stream = dedup_stream(read_topic_stream(spark, source_folder, topic))
     routed = xml_feed.route_orders(xml_feed.order_tag(xml_feed.parse_orders(stream)))
     rows = routed.select("route", "msg_offset", "out_key", "orderTag", F.col("msg_key").alias("raw_key"),
@@ -351,7 +337,6 @@ def run_xml_order_router(spark: SparkSession, source_folder: str, output: str, c
 def run_uppercase_values(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
                          topic: str = "text_lines"):
     """Upper-cased values written keyed as the input."""
-    from keyflow.operators.records import uppercase_values
     stream = dedup_stream(read_topic_stream(spark, source_folder, topic))
     return publish(uppercase_values(stream).select("msg_offset", F.col("msg_key").alias("key"),
                                                    F.col("value_upper").alias("value")), output, checkpoint)

@@ -13,8 +13,6 @@ version rewrites the table, which is the price of not having one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -95,7 +93,3 @@ def changelog_batch(df: DataFrame, key: str = "msg_key", value_cols: list[str] |
         vals = [F.col(f"_r.{value}.{c}").alias(c) for c in value_cols]
     return latest.select(key, F.col("_r.msg_offset").alias("msg_offset"), *vals,
                          F.col(f"_r.{value}").isNull().alias("_deleted"))
-
-
-def store_exists(path: str) -> bool:
-    return os.path.exists(path)
