@@ -94,16 +94,22 @@ def mask_invoice_pii(df: DataFrame) -> DataFrame:
                           F.when(is_home_delivery() & addr.isNotNull(), masked).otherwise(addr)))
 
 
-def shipment_records(df: DataFrame) -> DataFrame:
+def shipment_records(df: DataFrame, value_from_price: bool = False) -> DataFrame:
     """Home-delivery invoices as shipment records: all fields, unmasked, with
     the nested fields named ``AvroDeliveryAddress`` and
-    ``AvroInvoiceLineItems``. Item values are kept as sent."""
+    ``AvroInvoiceLineItems``. Item values are kept as sent; with
+    ``value_from_price`` each item's TotalValue is set to its ItemPrice
+    instead (the behaviour of older shipment producers, kept for
+    compatibility)."""
     keep = [c for c in ("msg_offset", "msg_key") if c in df.columns]
+    items = F.col("InvoiceLineItems")
+    if value_from_price:
+        items = F.transform(items, lambda x: x.withField("TotalValue", x["ItemPrice"]))
     return (invoice_filter(df, "home")
             .select(*keep, *[F.col(c) for c in INVOICE_FIELDS
                              if c not in ("DeliveryAddress", "InvoiceLineItems")],
                     F.col("DeliveryAddress").alias("AvroDeliveryAddress"),
-                    F.col("InvoiceLineItems").alias("AvroInvoiceLineItems")))
+                    items.alias("AvroInvoiceLineItems")))
 
 
 def flatten_line_items(df: DataFrame, with_position: bool = False) -> DataFrame:

@@ -165,3 +165,18 @@ def test_json_invoice_coercion(spark):
     assert first["InvoiceLineItems"][0]["ItemQty"] == 3 and first["InvoiceLineItems"][0]["ItemPrice"] == 1.0
     assert got[1]["status"] == "ok" and got[1]["TotalAmount"] is None
     assert [got[i]["status"] for i in range(2, 7)] == ["invalid"] * 5
+
+
+def test_shipment_item_values(spark):
+    from keyflow.operators.invoices import shipment_records
+    from keyflow.schemas import POS_INVOICE
+    row = {f.name: None for f in POS_INVOICE.fields}
+    row.update(InvoiceNumber="1", DeliveryType="Home-Delivery",
+               InvoiceLineItems=[{"ItemCode": "A", "ItemDescription": "d", "ItemPrice": 2.5, "ItemQty": 2,
+                                  "TotalValue": 5.0}])
+    take_away = dict(row, InvoiceNumber="2", DeliveryType="TAKEAWAY")
+    df = spark.createDataFrame([row, take_away], POS_INVOICE)
+    kept = shipment_records(df).collect()
+    assert [r["InvoiceNumber"] for r in kept] == ["1"]
+    assert kept[0]["AvroInvoiceLineItems"][0]["TotalValue"] == 5.0
+    assert shipment_records(df, value_from_price=True).first()["AvroInvoiceLineItems"][0]["TotalValue"] == 2.5
