@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-DEFAULT_BLOCK_WIDTH = 1 << 20
+DEFAULT_BLOCK_WIDTH = 1 << 16
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
