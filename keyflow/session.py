@@ -42,23 +42,23 @@ def build_session(master: str | None = None, app_name: str = "keyflow",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir``. On a cluster that setting must
-    name a shared file system; only a local-mode session without it gets a
-    fresh temporary folder, which is then recorded in the session.
+    It is read from ``spark.checkpoint.dir`` (or the folder already given to
+    the context). On a cluster that setting must name a shared file system;
+    only a local-mode session without one gets a fresh temporary folder,
+    registered as the context's checkpoint folder.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not path:
-        path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        path = sc.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
                 "(HDFS, S3, ...) that every executor can reach")
         path = tempfile.mkdtemp(prefix="keyflow-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 

@@ -78,3 +78,11 @@ def test_lookup_join_without_replication_gives_same_rows(spark):
     forced = stream.join(joins.replicate_if_small(table, row_limit=0), F.col("k") == F.col("id"), "left")
     assert sorted(map(tuple, small.select("n", "name").collect()), key=str) == \
         sorted(map(tuple, forced.select("n", "name").collect()), key=str)
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from keyflow.session import checkpoint_dir, scratch_path
+    base = checkpoint_dir(spark)
+    assert base == spark.conf.get("spark.checkpoint.dir")
+    first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert first != second and first.startswith(base.rstrip("/"))
