@@ -134,3 +134,21 @@ SELECT hour, NewsType, count(*) AS clicks,
        CAST(row_number() OVER (PARTITION BY hour ORDER BY count(*) DESC, NewsType) AS INTEGER) AS rank
 FROM t GROUP BY hour, NewsType
 """
+
+
+def clicks_per_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per live ad slot (with its news type): each click's key looked
+    up in the current inventory; clicks without a live slot drop out."""
+    clicks = read_records(spark, tables_dir, CLICKS, ["msg_key", "value"])
+    per_slot = (clicks.where(F.col("msg_key").isNotNull() & F.col("value").isNotNull())
+                .groupBy("msg_key").agg(F.count(F.lit(1)).alias("Clicks")))
+    joined = joins.lookup_join(per_slot, current_inventory(spark, tables_dir), F.col("msg_key"),
+                               "InventoryID", "inner", bound_source=_inventory_log(spark, tables_dir))
+    return joined.select("InventoryID", "NewsType", "Clicks")
+
+
+CLICKS_PER_INVENTORY_SQL = f"""
+SELECT i.InventoryID, i.NewsType, count(*) AS Clicks FROM {_CLICKS_SQL} c JOIN {_INVENTORY_SQL} i
+  ON c.msg_key = i.InventoryID
+WHERE c.value IS NOT NULL GROUP BY 1, 2
+"""
