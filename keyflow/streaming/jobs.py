@@ -16,6 +16,7 @@ from keyflow.operators import changelog, invoices, joins
 from keyflow.operators.aggregates import top_k
 from keyflow.operators.records import tokenize, uppercase_values
 from keyflow.schemas import INVOICE_FIELDS
+from keyflow.session import checkpoint_dir
 from keyflow.sources import xml_feed
 from keyflow.sources.json_feed import parse_invoice_json
 from keyflow.sources.sinks import json_without_nulls, publish
@@ -470,3 +471,51 @@ def run_payment_status_join(spark: SparkSession, source_folder: str, output: str
     requests = read_topic_stream(spark, source_folder, "payment_requests", max_files_per_trigger)
     confirmations = read_topic_stream(spark, source_folder, "payment_confirmations", max_files_per_trigger)
     return publish(payment_status_stream(requests, confirmations), output, checkpoint)
+
+
+def run_invoice_dedup(spark: SparkSession, source_folder: str, output: str, store_path: str, checkpoint: str,
+                      topic: str = "pos_invoices", max_files_per_trigger: int | None = None):
+    """Admit each invoice number once: its first arrival.
+
+    Each micro-batch keeps its first record per invoice number, drops numbers
+    already in the store of seen numbers, writes the admitted rows to
+    ``output/batch=<id>`` (overwritten on replay) and then commits them to the
+    store, so a replayed batch admits exactly the same rows and a later batch
+    never re-admits a seen number.
+    """
+    checkpoint_dir(spark)
+    seen = KeyedStore(spark, store_path, "InvoiceNumber", "_order")
+    cols = ["msg_offset", "InvoiceNumber", "StoreID", "TotalAmount"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        last = seen.last_version()
+        if last is not None and batch_id <= last:
+            return
+        first = (batch.where(F.col("InvoiceNumber").isNotNull()).select(*cols)
+                      .groupBy("InvoiceNumber")
+                      .agg(F.min_by(F.struct(*[c for c in cols if c != "InvoiceNumber"]),
+                                    F.col("msg_offset")).alias("_r"))
+                      .select("InvoiceNumber", "_r.*"))
+        known = seen.read()
+        admitted = first if known is None else first.join(known.select("InvoiceNumber"), "InvoiceNumber",
+                                                           "left_anti")
+        admitted = admitted.checkpoint()
+        admitted.select(*cols).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        seen.apply(admitted.select("InvoiceNumber", (-F.col("msg_offset")).alias("_order"),
+                                   F.lit(False).alias("_deleted")), batch_id)
+
+    stream = read_topic_stream(spark, source_folder, topic, max_files_per_trigger)
+    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start())
+
+
+def run_invoice_validation(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
+                           topic: str = "pos_invoices"):
+    """Check every invoice's stated figures against its items; consistent
+    invoices go to the ``valid`` route, the others to ``quarantine`` with
+    their reasons, in one checkpointed sink."""
+    stream = dedup_stream(read_topic_stream(spark, source_folder, topic))
+    checked = invoices.consistency_check(stream)
+    rows = checked.select(F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine")).alias("route"),
+                          "msg_offset", "InvoiceNumber", "reasons")
+    return publish(rows, output, checkpoint, partition_by=["route"])

@@ -221,3 +221,31 @@ def test_payment_join_stream_equals_batch(spark, small, work):
     expected = (payments.payment_status_join(spark, small)
                 .join(valid_req, "request_offset", "left_semi").join(valid_conf, "confirmation_offset", "left_semi"))
     assert_same(spark.read.parquet(out), expected.toPandas(), ["request_offset", "confirmation_offset"])
+
+
+def test_invoice_dedup_stream_admits_each_number_once(spark, small, work):
+    from keyflow.plans import retail
+    from keyflow.streaming.jobs import run_invoice_dedup
+    files = split_topic(small, "pos_invoices", tempfile.mkdtemp(dir=work), 3)
+    src, out = os.path.join(work, "src"), os.path.join(work, "out")
+    seen, ckpt = os.path.join(work, "seen"), os.path.join(work, "ckpt")
+    stage(files[:1], src)
+    run_invoice_dedup(spark, src, out, seen, ckpt).awaitTermination()
+    stage(files[1:], src)
+    run_invoice_dedup(spark, src, out, seen, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(out).select("InvoiceNumber", "msg_offset", "StoreID", "TotalAmount")
+    expected = retail.invoice_dedup(spark, small).drop("copies")
+    assert_same(got, expected.toPandas(), ["InvoiceNumber"])
+
+
+def test_invoice_validation_stream_routes(spark, small, work):
+    from keyflow.plans import retail
+    from keyflow.streaming.jobs import run_invoice_validation
+    files = split_topic(small, "pos_invoices", tempfile.mkdtemp(dir=work), 2)
+    src, out, ckpt = os.path.join(work, "src"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stage(files, src)
+    run_invoice_validation(spark, src, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    batch = retail.invoice_consistency_check(spark, small)
+    assert got.where(F.col("route") == "quarantine").count() == batch.where(~F.col("valid")).count()
+    assert got.count() == batch.count()
