@@ -249,3 +249,40 @@ def test_invoice_validation_stream_routes(spark, small, work):
     batch = retail.invoice_consistency_check(spark, small)
     assert got.where(F.col("route") == "quarantine").count() == batch.where(~F.col("valid")).count()
     assert got.count() == batch.count()
+
+
+def test_fanout_failed_batch_then_restart(spark, small, work):
+    """A batch that fails half-way is redone after a restart: the committed
+    output neither loses nor repeats rows, and files of the failed attempt
+    stay invisible to readers of the sink."""
+    from keyflow.sources.sinks import publish
+    from keyflow.streaming.jobs import dedup_stream, fanout_rows
+    from keyflow.sources.topics import read_topic_stream
+    files = split_topic(small, "pos_invoices", tempfile.mkdtemp(dir=work), 3)
+    src, out, ckpt = os.path.join(work, "src"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stage(files, src)
+    marker = os.path.join(work, "fail-once")
+    open(marker, "w").close()
+    target = pq.read_table(files[1]).column("msg_offset")[0].as_py()
+
+    @F.udf("boolean")
+    def failing_check(offset):
+        # Made-up failure for the test: raised while the marker file exists.
+        if offset == target and os.path.exists(marker):
+            raise RuntimeError("injected failure")
+        return True
+
+    def start():
+        stream = dedup_stream(read_topic_stream(spark, src, "pos_invoices", max_files_per_trigger=1))
+        rows = fanout_rows(stream.where(failing_check(F.col("msg_offset"))))
+        return publish(rows, out, ckpt, partition_by=["route"])
+
+    with pytest.raises(Exception):
+        start().awaitTermination()
+    committed = spark.read.parquet(out).count() if os.path.exists(os.path.join(out, "_spark_metadata")) else 0
+    os.remove(marker)
+    start().awaitTermination()
+    got = spark.read.parquet(out).select("route", "msg_offset", "out_key", "InvoiceNumber", "ItemCode",
+                                         "ItemQty", "TotalValue", "EarnedLoyaltyPoints")
+    assert got.count() > committed
+    assert_same(got, delivery.exactly_once_invoice_fanout(spark, small).toPandas())
