@@ -18,9 +18,13 @@ VALID_ORDER = "ValidOrder"
 PARSE_ERROR = "ParseError"
 ADDRESS_ERROR = "AddressError"
 
+# Markup allowed around the root element: white space, comments and
+# processing instructions (and a document type declaration before it).
+_MISC = r"(?:\s|<!--.*?-->|<\?.*?\?>)*"
 # One root element named "order", optionally after an XML declaration, with
-# nothing but white space after its end.
-_ORDER_DOCUMENT = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?<order(\s[^>]*)?(/>|>.*</order\s*>)\s*$"
+# nothing but such markup before and after it.
+_ORDER_DOCUMENT = (r"(?s)^\s*(?:<\?xml[^>]*\?>)?" + _MISC + r"(?:<!DOCTYPE[^>]*>" + _MISC + r")?"
+                   + r"<order(?:\s[^>]*)?(?:/>|>.*</order\s*>)" + _MISC + r"$")
 # Opening tags of an "order" element (a second one means a second root).
 _ORDER_TAG = r"<order[\s/>]"
 

@@ -138,6 +138,10 @@ XML_CASES = [
     ('<?xml version="1.0"?>\n<order order-id="10">\n  <ship-to>\n    <city>c</city>\n    <country>INDIA</country>\n'
      '  </ship-to>\n  <item><title>t</title><quantity>x</quantity><price>2</price></item>\n</order>\n',
      "ValidOrder", "india"),
+    ('<!-- exported --><order order-id="11"><ship-to><city>c</city><country>UK</country></ship-to></order>\n'
+     '<!-- end -->', "ValidOrder", "abroad"),
+    ('<order order-id="12"><ship-to><city>c</city><country>UK</country></ship-to></order><!-- x -->tail',
+     "ParseError", "error"),
 ]
 
 
