@@ -76,6 +76,12 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def rank_within(df: DataFrame, group: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """1-based position of each row within its group by ``order`` (ties
+    broken by the order columns only). Use on aggregated data."""
+    return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
+
+
 def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column],
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order`` with 1-based ranks.

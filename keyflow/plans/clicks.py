@@ -122,8 +122,7 @@ def news_type_hourly_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     hour = millis_to_timestamp(truncate_millis(timestamp_to_millis(F.col("msg_time")), HOUR_MS))
     counts = joined.groupBy(hour.alias("hour"), F.col("_asof.NewsType").alias("NewsType")) \
                    .agg(F.count(F.lit(1)).alias("clicks"))
-    ranked = aggregates.top_k_per_group(counts, ["hour"], 1 << 30,
-                                        [F.col("clicks").desc(), F.col("NewsType").asc()])
+    ranked = aggregates.rank_within(counts, ["hour"], [F.col("clicks").desc(), F.col("NewsType").asc()])
     return ranked.select("hour", "NewsType", "clicks", "rank")
 
 
