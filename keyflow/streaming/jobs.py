@@ -519,3 +519,54 @@ def run_invoice_validation(spark: SparkSession, source_folder: str, output: str,
     rows = checked.select(F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine")).alias("route"),
                           "msg_offset", "InvoiceNumber", "reasons")
     return publish(rows, output, checkpoint, partition_by=["route"])
+
+
+def run_user_last_login(spark: SparkSession, source_folder: str, store_root: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None):
+    """Current profile joined with current login, maintained as a stored
+    table: a change on either side re-emits the joined row, a delete on
+    either side deletes it.
+
+    Both changelogs arrive as one tagged stream. Each micro-batch updates the
+    two current tables (keyed stores ``profiles`` and ``logins``) and then
+    recomputes the joined row of every key the batch touched, upserting it
+    into ``joined`` (or deleting it when a side is missing). Every store
+    skips batch ids it already holds, so a replay after a restart is safe.
+    """
+    profiles = KeyedStore(spark, f"{store_root}/profiles", "msg_key", "msg_offset")
+    logins = KeyedStore(spark, f"{store_root}/logins", "msg_key", "msg_offset")
+    joined = KeyedStore(spark, f"{store_root}/joined", "msg_key", "_batch")
+
+    def side(name: str, value: F.Column) -> DataFrame:
+        return (read_topic_stream(spark, source_folder, name, max_files_per_trigger)
+                .select("msg_offset", "msg_key", F.lit(name).alias("side"),
+                        F.when(F.col("value").isNotNull(), value).alias("value")))
+
+    stream = (side("user_profiles", F.struct(F.col("value.UserName").alias("v")))
+              .unionByName(side("user_logins", F.struct(F.col("value.CreatedTime").cast("string").alias("v")))))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("msg_key").isNotNull()).checkpoint()
+        for store, name in ((profiles, "user_profiles"), (logins, "user_logins")):
+            store.apply(changelog_batch(batch.where(F.col("side") == name), value_cols=["v"]), batch_id)
+        last = joined.last_version()
+        if last is not None and batch_id <= last:
+            return
+        touched = batch.select("msg_key").distinct()
+        p, lg = profiles.read(), logins.read()
+        if p is None or lg is None:
+            rows = touched.select("msg_key", F.lit(None).cast("string").alias("UserName"),
+                                  F.lit(None).cast("long").alias("LastLogin"), F.lit(True).alias("_deleted"))
+        else:
+            current = (touched.join(p.select("msg_key", F.col("v").alias("UserName")), "msg_key")
+                              .join(lg.select("msg_key", F.col("v").cast("long").alias("LastLogin")), "msg_key"))
+            gone = touched.join(current.select("msg_key"), "msg_key", "left_anti")
+            rows = (current.withColumn("_deleted", F.lit(False))
+                    .unionByName(gone.select("msg_key", F.lit(None).cast("string").alias("UserName"),
+                                             F.lit(None).cast("long").alias("LastLogin"),
+                                             F.lit(True).alias("_deleted"))))
+        joined.apply(rows.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+
+    checkpoint_dir(spark)
+    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start())

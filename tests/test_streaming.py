@@ -286,3 +286,18 @@ def test_fanout_failed_batch_then_restart(spark, small, work):
                                          "ItemQty", "TotalValue", "EarnedLoyaltyPoints")
     assert got.count() > committed
     assert_same(got, delivery.exactly_once_invoice_fanout(spark, small).toPandas())
+
+
+def test_user_last_login_stream_equals_batch(spark, small, work):
+    from keyflow.streaming.jobs import run_user_last_login
+    tmp = tempfile.mkdtemp(dir=work)
+    prof = split_topic(small, "user_profiles", tmp, 2)
+    logs = split_topic(small, "user_logins", tmp, 3)
+    src, root, ckpt = os.path.join(work, "src"), os.path.join(work, "users"), os.path.join(work, "ckpt")
+    stage(prof[:1] + logs[:1], src)
+    run_user_last_login(spark, src, root, ckpt).awaitTermination()
+    stage(prof[1:] + logs[1:], src)
+    run_user_last_login(spark, src, root, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = KeyedStore(spark, os.path.join(root, "joined"), "msg_key", "_batch").read().select(
+        F.col("msg_key").alias("LoginID"), "UserName", "LastLogin")
+    assert_same(got, tables.user_last_login(spark, small).toPandas(), ["LoginID"])
