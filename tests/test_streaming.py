@@ -301,3 +301,17 @@ def test_user_last_login_stream_equals_batch(spark, small, work):
     got = KeyedStore(spark, os.path.join(root, "joined"), "msg_key", "_batch").read().select(
         F.col("msg_key").alias("LoginID"), "UserName", "LastLogin")
     assert_same(got, tables.user_last_login(spark, small).toPandas(), ["LoginID"])
+
+
+def test_materialized_table_on_interval_trigger(spark, small, work):
+    files = split_topic(small, "price_ticks", tempfile.mkdtemp(dir=work), 2)
+    src, store_path, ckpt = os.path.join(work, "src"), os.path.join(work, "prices"), os.path.join(work, "ckpt")
+    stage(files, src)
+    query = run_materialized_table(spark, src, store_path, ckpt, interval_seconds=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = KeyedStore(spark, store_path, "msg_key", "msg_offset").read().select(
+        F.col("msg_key").alias("item"), "msg_offset", F.col("value").alias("price"))
+    assert_same(got, tables.materialized_table(spark, small).toPandas(), ["item"])
