@@ -570,3 +570,16 @@ def run_user_last_login(spark: SparkSession, source_folder: str, store_root: str
     checkpoint_dir(spark)
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True).start())
+
+
+def run_stream_tap(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
+                   topic: str = "pos_invoices", name: str = "invoice_tap"):
+    """Pass invoice records through unchanged while observing per-batch
+    metrics (records, amount sum, null keys). The metrics arrive with each
+    micro-batch's progress report (``query.recentProgress[i].observedMetrics``)
+    without a second pass over the data."""
+    stream = read_topic_stream(spark, source_folder, topic)
+    tapped = stream.select("msg_offset", "msg_key", "InvoiceNumber", "TotalAmount").observe(
+        name, F.count(F.lit(1)).alias("records"), F.sum("TotalAmount").alias("amount"),
+        F.count(F.when(F.col("msg_key").isNull(), 1)).alias("null_keys"))
+    return publish(tapped, output, checkpoint)

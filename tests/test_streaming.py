@@ -315,3 +315,16 @@ def test_materialized_table_on_interval_trigger(spark, small, work):
     got = KeyedStore(spark, store_path, "msg_key", "msg_offset").read().select(
         F.col("msg_key").alias("item"), "msg_offset", F.col("value").alias("price"))
     assert_same(got, tables.materialized_table(spark, small).toPandas(), ["item"])
+
+
+def test_stream_tap_metrics(spark, small, work):
+    from keyflow.streaming.jobs import run_stream_tap
+    files = split_topic(small, "pos_invoices", tempfile.mkdtemp(dir=work), 2)
+    src, out, ckpt = os.path.join(work, "src"), os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stage(files, src)
+    query = run_stream_tap(spark, src, out, ckpt)
+    query.awaitTermination()
+    records = sum(p.observedMetrics["invoice_tap"]["records"] for p in query.recentProgress
+                  if "invoice_tap" in (p.observedMetrics or {}))
+    total = pq.read_table(os.path.join(small, "pos_invoices.parquet")).num_rows
+    assert records == total == spark.read.parquet(out).count()
