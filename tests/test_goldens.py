@@ -151,3 +151,25 @@ def test_clicks_and_top_three(spark, folder):
     assert sorted(top) == [(1, "WorldNews", 2), (2, "Business", 1), (3, "Education", 1)]
     doc = clicks.top_three_news_types_json(spark, folder).first()["json"]
     assert doc.startswith('{"top3NewsTypes":[{"NewsType":"WorldNews","Clicks":2}')
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+    from keyflow.plans import clicks as click_jobs, retail
+    jobs = [windows.store_invoice_window_counts, windows.session_window_count, tables.coalesced_updates,
+            tables.employee_salary_history, click_jobs.news_type_hourly_clicks, retail.store_daily_revenue]
+
+    def as_numbers(df):
+        cols = [F.unix_micros(F.col(c)).alias(c) if t == "timestamp" else
+                (F.unix_date(F.col(c)).alias(c) if t == "date" else F.col(c)) for c, t in df.dtypes]
+        return sorted(map(str, df.select(*cols).collect()))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results[tz] = [as_numbers(job(spark, sf001)) for job in jobs]
+        assert results["UTC"] == results["America/New_York"] == results["Asia/Kolkata"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
