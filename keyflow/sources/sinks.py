@@ -45,3 +45,11 @@ def tap(df: DataFrame, name: str, metrics: dict[str, Column]) -> tuple[DataFrame
     """
     obs = Observation(name)
     return df.observe(obs, *[c.alias(k) for k, c in metrics.items()]), obs
+
+
+def write_grouped_by_key(df: DataFrame, path: str, num_partitions: int, key: str = "msg_key",
+                         fmt: str = "parquet") -> None:
+    """Write ``df`` so that all rows of one key (nulls as one group) sit in
+    the same output file: hash-placed into ``num_partitions`` partitions, each
+    written as one file, ready for keyed work downstream."""
+    df.repartition(num_partitions, F.col(key)).write.format(fmt).save(path)

@@ -42,3 +42,15 @@ def test_json_array_documents_round_trip(spark):
     write_json_array_files(rows, folder, 3)
     assert_same(read_products(spark, folder), rows.toPandas(), ["ItemCode"])
     assert spark.read.text(folder).where(F.col("value").startswith("[")).count() == 3
+
+
+def test_rows_of_a_key_share_one_output_file(spark, sf001):
+    from keyflow.plans import retail
+    from keyflow.sources.sinks import write_grouped_by_key
+    rows = retail.repartition_by_key(spark, sf001)
+    path = os.path.join(tempfile.mkdtemp(prefix="keyflow-bykey-"), "invoices")
+    write_grouped_by_key(rows, path, 8)
+    back = spark.read.parquet(path).withColumn("file", F.input_file_name())
+    files_per_key = back.groupBy("msg_key").agg(F.countDistinct("file").alias("n"))
+    assert files_per_key.where(F.col("n") > 1).count() == 0
+    assert back.count() == rows.count() == spark.read.parquet(os.path.join(sf001, "pos_invoices.parquet")).count()
