@@ -63,15 +63,17 @@ def read_records(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_topic_stream(spark: SparkSession, folder: str, name: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Read a folder of topic dump files as a stream with a declared schema.
 
     ``name`` selects the files ``<name>.parquet`` (or ``<name>*.parquet``)
-    inside ``folder``; the schema is taken from the files already present, as
-    a streaming source needs it up front.
+    inside ``folder``. A streaming source needs its schema up front: pass
+    ``schema`` (required while the folder is still empty), or it is taken
+    from the files already present.
     """
     pattern = f"{name}*.parquet" if name else "*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -328,3 +328,20 @@ def test_stream_tap_metrics(spark, small, work):
                   if "invoice_tap" in (p.observedMetrics or {}))
     total = pq.read_table(os.path.join(small, "pos_invoices.parquet")).num_rows
     assert records == total == spark.read.parquet(out).count()
+
+
+def test_stream_starts_on_an_empty_folder_with_a_declared_schema(spark, small, work):
+    from keyflow.sources.topics import read_topic_stream
+    schema = spark.read.parquet(os.path.join(small, "text_lines.parquet")).schema
+    src = os.path.join(work, "empty")
+    os.makedirs(src)
+    query = (read_topic_stream(spark, src, "text_lines", schema=schema).writeStream.format("memory")
+             .queryName("empty_start").start())
+    try:
+        query.processAllAvailable()
+        files = split_topic(small, "text_lines", tempfile.mkdtemp(dir=work), 1)
+        stage(files, src)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.table("empty_start").count() == pq.read_table(files[0]).num_rows
