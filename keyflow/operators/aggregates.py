@@ -29,15 +29,15 @@ def loyalty_running_total(notifications: DataFrame, rate: float = LOYALTY_RATE)
                     "TotalLoyaltyPoints"))
 
 
-def salary_measures(df: DataFrame, group: str = "department", count_col: Column | None = None) -> DataFrame:
-    """Total (64-bit), count and mean salary per group.
+def salary_measures(df: DataFrame, group: str = "department") -> DataFrame:
+    """Total (64-bit), row count and mean salary per group.
 
     The mean divides by the rows with a salary and is null when none has one.
     """
     salary = F.col("salary").cast("long")
     return (df.groupBy(group)
               .agg(F.sum(salary).alias("total_salary"),
-                   (F.count(F.lit(1)) if count_col is None else F.count(count_col)).alias("employee_count"),
+                   F.count(F.lit(1)).alias("employee_count"),
                    F.count(salary).alias("_with_salary"))
               .select(group, "total_salary", "employee_count",
                       F.try_divide(F.col("total_salary").cast("double"),
