@@ -44,21 +44,34 @@ def salary_measures(df: DataFrame, group: str = "department") -> DataFrame:
                                    F.col("_with_salary").cast("double")).alias("avg_salary")))
 
 
+def signed_sums(changes: DataFrame, group: str = "department") -> DataFrame:
+    """Per group: ``sum(sign * salary)``, ``sum(sign)`` and the signed count of
+    rows with a salary, from -1/+1 change rows (a retracting aggregate)."""
+    return (changes.where(F.col(group).isNotNull())
+            .groupBy(group)
+            .agg(F.sum(F.col("sign") * F.col("salary").cast("long")).alias("total_salary"),
+                 F.sum(F.col("sign").cast("long")).alias("employee_count"),
+                 F.sum(F.when(F.col("salary").isNotNull(), F.col("sign")).cast("long")).alias("_with_salary")))
+
+
+def measures_from_signed_sums(sums: DataFrame, group: str = "department") -> DataFrame:
+    """Final measures from :func:`signed_sums`: the total is null when no
+    current employee has a salary (retracted salaries can leave a sum of 0
+    behind), and the mean divides by the employees with a salary."""
+    with_salary = F.col("_with_salary")
+    total = F.when(with_salary > 0, F.col("total_salary"))
+    return sums.select(group, total.alias("total_salary"), "employee_count",
+                       F.try_divide(total.cast("double"), with_salary.cast("double")).alias("avg_salary"))
+
+
 def signed_salary_measures(changes: DataFrame, group: str = "department") -> DataFrame:
     """Department measures from signed change rows (retracting aggregate).
 
     Summing ``sign`` and ``sign * salary`` over the -1/+1 rows gives the
     measures of the current table; groups that sum to zero employees are gone.
     """
-    return (changes.where(F.col(group).isNotNull())
-            .groupBy(group)
-            .agg(F.sum(F.col("sign") * F.col("salary").cast("long")).alias("total_salary"),
-                 F.sum(F.col("sign").cast("long")).alias("employee_count"),
-                 F.sum(F.when(F.col("salary").isNotNull(), F.col("sign")).cast("long")).alias("_with_salary"))
-            .where(F.col("employee_count") > 0)
-            .select(group, "total_salary", "employee_count",
-                    F.try_divide(F.col("total_salary").cast("double"),
-                                 F.col("_with_salary").cast("double")).alias("avg_salary")))
+    sums = signed_sums(changes, group).where(F.col("employee_count") > 0)
+    return measures_from_signed_sums(sums, group)
 
 
 def word_counts(tokens: DataFrame, word: str = "word") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.operators import changelog, invoices, joins
-from keyflow.operators.aggregates import top_k
+from keyflow.operators.aggregates import measures_from_signed_sums, signed_sums, top_k
 from keyflow.operators.records import tokenize, uppercase_values
 from keyflow.schemas import INVOICE_FIELDS
 from keyflow.session import checkpoint_dir
@@ -246,17 +246,12 @@ def run_department_table_totals(spark: SparkSession, source_folder: str, store_p
     store = KeyedStore(spark, store_path, "department", "_batch")
     stream = dedup_stream(read_topic_stream(spark, source_folder, topic, max_files_per_trigger))
     signed = signed_employee_changes_stream(stream)
-    sums = (signed.where(F.col("department").isNotNull()).groupBy("department")
-                  .agg(F.sum(F.col("sign") * F.col("salary").cast("long")).alias("total_salary"),
-                       F.sum(F.col("sign").cast("long")).alias("employee_count"),
-                       F.sum(F.when(F.col("salary").isNotNull(), F.col("sign")).cast("long")).alias("_with_salary")))
+    sums = signed_sums(signed, "department")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("department", "total_salary", "employee_count",
-                            F.try_divide(F.col("total_salary").cast("double"),
-                                         F.col("_with_salary").cast("double")).alias("avg_salary"),
-                            F.lit(batch_id).cast("long").alias("_batch"),
-                            (F.col("employee_count") <= 0).alias("_deleted"))
+        rows = (measures_from_signed_sums(batch, "department")
+                .withColumn("_batch", F.lit(batch_id).cast("long"))
+                .withColumn("_deleted", F.col("employee_count") <= 0))
         store.apply(rows, batch_id)
 
     return (sums.writeStream.outputMode("update").foreachBatch(apply)

@@ -3,7 +3,7 @@ table, whatever the order of deletes, revivals and transfers."""
 
 from __future__ import annotations
 
-from hypothesis import HealthCheck, given, settings, strategies as st
+from hypothesis import HealthCheck, example, given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from keyflow.operators import aggregates, changelog
@@ -20,6 +20,7 @@ records = st.lists(
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(records)
+@example([("e1", ("d2", 0)), ("e1", ("d2", None))])  # retracted salary 0, current salary null
 def test_signed_changes_sum_to_current_table(spark, recs):
     rows = [(k, i, None if v is None else {"department": v[0], "salary": v[1]}) for i, (k, v) in enumerate(recs)]
     log = spark.createDataFrame(rows, EMP_SCHEMA)
