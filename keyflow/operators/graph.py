@@ -1,12 +1,11 @@
 """Connected components of an undirected graph with DataFrame joins.
 
-Min-label propagation with pointer jumping: every node starts labelled by
-itself; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Labels only decrease, so the
-loop stops when no label changes, at the smallest node id of the component.
-Each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage (and lets lost executors recover from the last round rather
-than from the start).
+Alternating star contraction: in one half-round every node links its larger
+neighbours to its smallest neighbour, in the other its smaller neighbours and
+itself. Both keep the components, never add edges, and shorten paths by
+about half, so even a long chain ends as a star around its smallest node
+after a number of rounds that grows with the logarithm of its length. The
+loop ends when a round changes nothing, whatever number of rounds that takes.
 """
 
 from __future__ import annotations
@@ -16,39 +15,37 @@ from pyspark.sql import DataFrame, functions as F
 from keyflow.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """Return ``node, component`` with component = smallest node id reachable.
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free digest of them: equal for equal edge sets."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    Parallel edges are merged first, so a hub's fan-in is its number of
-    distinct neighbours; label minima are partial aggregates. The edge list
-    is checkpointed hash-partitioned by its first node, so each round
-    shuffles only the (much smaller) label table to meet it. Each round
-    carries the previous label along, so detecting convergence is a scan of
-    the round's checkpoint rather than another join.
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Return ``node, component`` with component = smallest node reachable.
+
+    Nodes are the non-null ends of all edges, self-links included. Minima are
+    partial aggregates and each join meets a table with one row per node, so
+    adaptive execution can split the rows of a hub. Every round is
+    checkpointed to the shared folder: lost executors recover from the last
+    round rather than from the start.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    und = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-                .repartition(parts, "a").checkpoint())
-    nodes = (edges.select(F.col(src).alias("node"))
-             .unionByName(edges.select(F.col(dst).alias("node"))).where(F.col("node").isNotNull()).distinct())
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = (und.join(labels.withColumnRenamed("node", "a"), "a")
-                     .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-        merged = (labels.join(offers, "node", "left")
-                        .select("node", F.col("label").alias("old"),
-                                F.least("label", "offer").alias("label")))
-        jumped = (merged.alias("m")
-                  .join(merged.select(F.col("node").alias("_n"), F.col("label").alias("_l")),
-                        F.col("m.label") == F.col("_n"), "left")
-                  .select(F.col("m.node").alias("node"), F.col("m.old").alias("old"),
-                          F.least(F.col("m.label"), F.col("_l")).alias("label"))
-                  .checkpoint())
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+    checkpoint_dir(edges.sparkSession)
+    given = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).distinct().checkpoint()
+    nodes = given.select(F.explode(F.array("x", "y")).alias("node")).where("node is not null").distinct()
+    stars = given.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    state = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = large.checkpoint()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (large.where("a > b").join(lowest, "a").where("b != low")
+                      .select(F.col("b").alias("a"), F.col("low").alias("b"))
+                      .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
+        stars = small.checkpoint()
+        before, state = state, _state(stars)
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+    return nodes.join(stars.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left") \
+                .select("node", F.coalesce("component", "node").alias("component"))
