@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from keyflow.llm.tables import read_documents, written
+from keyflow.llm.tables import read_documents, small, written
 
 # Four sums of 16 bits share a number; 1,024 words of weight 36 at most fit in.
 _LANES = 0x0001000100010001
@@ -102,6 +102,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
     every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lasts = lasts.select(F.col("block").alias("for_block"),
                          F.coalesce(F.lag("last").over(order), F.last("last").over(every))["key"].alias("key"))
+    lasts = small(written(lasts, "block-borders"))
     borders = (rows.select("doc_id", "key", "text").join(lasts, "key").dropDuplicates(["for_block"])
                .select(F.col("for_block").alias("block"), F.lit(0).alias("own"), "doc_id", "key", "text"))
     within = Window.partitionBy("block").orderBy("own", "doc_id", "key")

@@ -23,11 +23,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from keyflow.llm.tables import read_documents
-from keyflow.llm.words import distinct, mix, span_hashes, text_slices
+from keyflow.llm.words import distinct, mix, span_hashes, text_slices, window_hashes
 
 _PART_BYTES = 128
 _BYTE_WEIGHT = -16.0
-_KNOWN_EDGES = 1 << 23
+_KNOWN_EDGES = 1 << 21
+_OFTEN = 3
 
 
 # First bytes from which a UTF-8 character has 1, 2, 3 and 4 bytes.
@@ -64,13 +65,13 @@ class Vocabulary:
         keys = span_hashes(data, ends - sizes, ends)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(usable, dtype=np.int32)[order]
-        self.weights, self.longest = (scores * sharpness)[order], int(sizes.max())
+        self.weights, self.lengths = (scores * sharpness)[order], np.unique(sizes).tolist()
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[keys >> np.uint64(44)] = True
 
 
 class Sampler:
-    """Draws segmentations; keeps the lattices of the words it has seen."""
+    """Draws segmentations; keeps the lattices of words that come often."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
@@ -86,9 +87,10 @@ class Sampler:
         v, place = self._vocabulary, np.arange(len(text))
         begin, size, piece, weight = [], [], [], []
         alone = np.zeros(len(text), dtype=np.int64)
-        for length in range(1, v.longest + 1):
+        hashes = window_hashes(text)
+        for length in v.lengths:
             place = place[place + length <= word_end[place]]
-            keys = span_hashes(text, place, place + length)
+            keys = hashes(place, length)
             maybe = v.maybe[keys >> np.uint64(44)]
             own, keys = place[maybe], keys[maybe]
             at = np.minimum(np.searchsorted(v.keys, keys), len(v.keys) - 1)
@@ -162,15 +164,21 @@ class Sampler:
                 inner = np.where((data[np.minimum(inner, len(data) - 1)] & 0xC0) == 0x80, inner + 1, inner)
             starts = distinct(np.concatenate((starts, inner[inner < len(data)])))
         ends = np.append(starts[1:], len(data))
-        keys, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        keys, first, which, copies = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True,
+                                               return_counts=True)
         if len(self._piece) > _KNOWN_EDGES:
             self._forget()
         names = keys.tolist()
-        new = np.array([i for i, name in enumerate(names) if name not in self._words], dtype=np.int64)
-        if len(new):
-            made = self._lattices(data, starts[first[new]], ends[first[new]])
-            self._words.update(zip(keys[new].tolist(), made.tolist(), strict=True))
-        origin = np.array([self._words[name] for name in names], dtype=np.int64)[which] - starts
+        places = np.array([self._words.get(name, -1) for name in names], dtype=np.int64)
+        often = np.flatnonzero((places < 0) & (copies >= _OFTEN))
+        if len(often):
+            places[often] = self._lattices(data, starts[first[often]], ends[first[often]])
+            self._words.update(zip(keys[often].tolist(), places[often].tolist(), strict=True))
+        kept = len(self._first), len(self._piece)
+        seldom = np.flatnonzero(places < 0)
+        if len(seldom):
+            places[seldom] = self._lattices(data, starts[first[seldom]], ends[first[seldom]])
+        origin = places[which] - starts
         row = np.searchsorted(offsets, starts, side="right") - 1
         seed, shift = seeds[row], offsets[row]
         out, at = np.full(len(data), -1, dtype=np.int32), ends - 1
@@ -186,6 +194,8 @@ class Sampler:
             out[at + 1] = self._piece[edge]
             more = at >= starts
             at, starts, origin, seed, shift = (x[more] for x in (at, starts, origin, seed, shift))
+        self._first = self._first[:kept[0]]
+        self._piece, self._size, self._drawn = (x[:kept[1]] for x in (self._piece, self._size, self._drawn))
         chosen = out >= 0
         return out[chosen], np.concatenate(([0], np.cumsum(chosen)))[offsets]
 

@@ -8,14 +8,14 @@ process and run, so they can serve as join keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _WINDOW = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
@@ -113,6 +113,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
+def window_hashes(data: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function that gives ``span_hashes`` of spans of one length; the bytes are summed up once for all lengths."""
+    if len(data) > _WINDOW:
+        return lambda starts, length: span_hashes(data, starts, starts + length)
+    power, inverse = _powers()
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_byte_codes()[data] * power[:len(data)], out=sums[1:])
+    return lambda starts, length: mix((sums[starts + length] - sums[starts]) * inverse[starts] + np.uint64(length))
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z as a-z."""
     return _LOWER[data]
