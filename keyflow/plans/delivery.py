@@ -53,8 +53,7 @@ def keyed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "loyalty-topic"), scratch_path(spark, "loyalty-topic-ckpt")
     stream = dedup_stream(read_topic_stream(spark, tables_dir, INVOICES))
     notes = invoices.loyalty_notifications(stream)
-    records = sinks.keyed_records(notes.where(F.col("CustomerCardNo").isNotNull()),
-                                  "CustomerCardNo",
+    records = sinks.keyed_records(notes, "CustomerCardNo",
                                   ["msg_offset", "InvoiceNumber", "CustomerCardNo", "TotalAmount",
                                    "EarnedLoyaltyPoints"])
     sinks.publish(records, out, ckpt).awaitTermination()

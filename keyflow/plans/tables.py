@@ -170,7 +170,7 @@ def price_change_alerts(spark: SparkSession, tables_dir: str, threshold: float =
     """Valid price updates moving more than ``threshold`` from the item's
     previous valid price (a delete forgets the previous price)."""
     log = read_records(spark, tables_dir, PRICES, ["msg_key", "value"]).where(F.col("msg_key").isNotNull())
-    valid = F.col("value").rlike("^[0-9]+$")
+    valid = F.col("value").rlike(r"^[0-9]+\z")
     price = F.when(valid, F.col("value").try_cast("bigint"))
     events = log.withColumn("price", price) \
                 .where(F.col("value").isNull() | F.col("price").isNotNull())

@@ -66,15 +66,16 @@ def read_topic_stream(spark: SparkSession, folder: str, name: str | None = None,
                       max_files_per_trigger: int | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Read a folder of topic dump files as a stream with a declared schema.
 
-    ``name`` selects the files ``<name>.parquet`` (or ``<name>*.parquet``)
-    inside ``folder``. A streaming source needs its schema up front: pass
+    ``name`` selects the topic inside ``folder``: the file ``<name>.parquet``
+    or the files in a folder of that name, and files ``<name>-<part>.parquet``
+    that arrive one by one. A streaming source needs its schema up front: pass
     ``schema`` (required while the folder is still empty), or it is taken
     from the files already present.
     """
-    pattern = f"{name}*.parquet" if name else "*.parquet"
+    path = f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}" if name else folder
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _normalise_time(reader.parquet(folder))
+    return _normalise_time(reader.parquet(path))

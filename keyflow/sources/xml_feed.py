@@ -18,13 +18,12 @@ VALID_ORDER = "ValidOrder"
 PARSE_ERROR = "ParseError"
 ADDRESS_ERROR = "AddressError"
 
-# Markup allowed around the root element: white space, comments and
-# processing instructions (and a document type declaration before it).
-_MISC = r"(?:\s|<!--.*?-->|<\?.*?\?>)*"
-# One root element named "order", optionally after an XML declaration, with
-# nothing but such markup before and after it.
-_ORDER_DOCUMENT = (r"(?s)^\s*(?:<\?xml[^>]*\?>)?" + _MISC + r"(?:<!DOCTYPE[^>]*>" + _MISC + r")?"
-                   + r"<order(?:\s[^>]*)?(?:/>|>.*</order\s*>)" + _MISC + r"$")
+# Comments, character data and processing instructions: their text is no markup.
+_NO_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+# One root element named "order" with nothing but white space and a document
+# type around it. No group repeats, so long texts can't exhaust the stack.
+_ORDER_DOCUMENT = (r"(?s)^\s*+(?:<!DOCTYPE[^>]*+>\s*+)?+<order(?:[\s/][^>]*+)?+"
+                   r"(?:(?<=/)>|>.*</order\s*+>)\s*+\z")
 # Opening tags of an "order" element (a second one means a second root).
 _ORDER_TAG = r"<order[\s/>]"
 
@@ -35,7 +34,7 @@ def parse_orders(df: DataFrame, value: str = "value") -> DataFrame:
     raw = F.from_xml(F.col(value), XML_ORDER_RAW,
                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                       "ignoreSurroundingSpaces": "false", "rowTag": "order"})
-    doc = F.col(value)
+    doc = F.regexp_replace(F.col(value), _NO_MARKUP, "")
     shaped = (doc.rlike(_ORDER_DOCUMENT)
               & (F.size(F.split(doc, _ORDER_TAG, -1)) == F.lit(2)))
     parsed = F.coalesce(F.col("_x").isNotNull() & F.col("_x._corrupt_record").isNull() & shaped,

@@ -23,34 +23,32 @@ from keyflow.sources.sinks import json_without_nulls, publish
 from keyflow.sources.topics import read_topic, read_topic_stream
 from keyflow.streaming.store import KeyedStore, changelog_batch
 
-# Redelivered copies repeat the whole row (broker time included); rows more
-# than this much broker time behind the newest seen are treated as late. It
-# bounds the deduplication state of a stream and must exceed the disorder of
-# broker times across files.
-DEDUP_HORIZON = "1 day"
 
 
+def dedup_stream(df: DataFrame) -> DataFrame:
+    """Drop redelivered copies in a stream, however late they or first arrivals come.
 
-def dedup_stream(df: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drop redelivered copies in a stream with state bounded by ``horizon``."""
-    return df.withWatermark("msg_time", horizon).dropDuplicatesWithinWatermark(["msg_offset"])
+    The state keeps every offset seen (no record is ever too late), so it
+    grows with the stream; use the RocksDB state store for long-lived jobs.
+    """
+    return df.dropDuplicates(["msg_offset"])
 
 
 def fanout_rows(df: DataFrame) -> DataFrame:
     """The two invoice routes as one set of rows: ``loyalty`` (prime
     invoices keyed by card, card kept) and ``items`` (one row per line item
     keyed by store). One read feeds both; one sink commits both."""
-    loyalty = invoices.invoice_filter(df, "prime").select(
-        F.lit("loyalty").alias("route"), "msg_offset", F.col("CustomerCardNo").alias("out_key"),
-        "InvoiceNumber", F.lit(None).cast("string").alias("ItemCode"),
-        F.lit(None).cast("int").alias("ItemQty"), F.lit(None).cast("double").alias("TotalValue"),
-        invoices.earned_points(F.col("TotalAmount")).alias("EarnedLoyaltyPoints"))
-    items = df.select("msg_offset", "StoreID", "InvoiceNumber", F.explode("InvoiceLineItems").alias("_it")) \
-              .select(F.lit("items").alias("route"), "msg_offset", F.col("StoreID").alias("out_key"),
-                      "InvoiceNumber", F.col("_it.ItemCode").alias("ItemCode"),
-                      F.col("_it.ItemQty").alias("ItemQty"), F.col("_it.TotalValue").alias("TotalValue"),
-                      F.lit(None).cast("double").alias("EarnedLoyaltyPoints"))
-    return loyalty.unionByName(items)
+    fields = "struct<route:string,out_key:string,ItemCode:string,ItemQty:int,TotalValue:double,EarnedLoyaltyPoints:double>"
+    nothing = F.lit(None)
+    loyalty = F.struct(F.lit("loyalty"), F.col("CustomerCardNo"), nothing, nothing, nothing,
+                       invoices.earned_points(F.col("TotalAmount"))).cast(fields)
+    items = F.transform("InvoiceLineItems", lambda item: F.struct(
+        F.lit("items"), F.col("StoreID"), item["ItemCode"], item["ItemQty"], item["TotalValue"], nothing).cast(fields))
+    rows = F.concat(F.when(invoices.is_prime(), F.array(loyalty)).otherwise(F.array().cast(f"array<{fields}>")),
+                    F.coalesce(items, F.array().cast(f"array<{fields}>")))
+    return df.select("msg_offset", "InvoiceNumber", F.explode(rows).alias("_row")).select(
+        "_row.route", "msg_offset", "_row.out_key", "InvoiceNumber", "_row.ItemCode", "_row.ItemQty",
+        "_row.TotalValue", "_row.EarnedLoyaltyPoints")
 
 
 def run_invoice_fanout(spark: SparkSession, source_folder: str, output: str, checkpoint: str,
@@ -145,7 +143,8 @@ def _balances(key, pdfs, state):
     """Per-card state: the balance so far and the last offset applied.
 
     A card's rows of one micro-batch may come in several chunks; they are
-    sorted by offset and rows not newer than the state are ignored. The
+    sorted by offset; rows that arrive after newer ones add to the balance as
+    it stands. The
     running balance is a vectorised cumulative sum seeded with the state
     (null until the first non-null amount, as a SQL running sum).
     """
@@ -154,9 +153,6 @@ def _balances(key, pdfs, state):
     if not frames:
         return
     rows = pd.concat(frames).sort_values("msg_offset")
-    rows = rows[rows["msg_offset"] > last]
-    if rows.empty:
-        return
     pts = rows["EarnedLoyaltyPoints"].astype("float64")
     seen = pts.notna().cumsum() + (0 if balance is None else 1)
     running = pts.fillna(0.0).cumsum() + (0.0 if balance is None else balance)
@@ -165,7 +161,7 @@ def _balances(key, pdfs, state):
                         "EarnedLoyaltyPoints": pts.to_numpy(),
                         "balance": running.where(seen > 0).to_numpy()})
     final = out["balance"].iloc[-1]
-    state.update((None if pd.isna(final) else float(final), int(out["msg_offset"].iloc[-1])))
+    state.update((None if pd.isna(final) else float(final), max(last, int(out["msg_offset"].iloc[-1]))))
     yield out
 
 
@@ -308,7 +304,7 @@ def run_avro_invoice_consumer(spark: SparkSession, source_folder: str, output: s
     card and masked per-item records keyed by store, both as JSON text that
     leaves out null fields, committed together per micro-batch."""
     stream = dedup_stream(read_topic_stream(spark, source_folder, topic))
-    notes = invoices.loyalty_notifications(stream).where(F.col("CustomerCardNo").isNotNull())
+    notes = invoices.loyalty_notifications(stream)
     items = invoices.flatten_line_items(invoices.mask_invoice_pii(stream))
     loyalty = notes.select(F.lit("loyalty").alias("route"), "msg_offset", F.col("CustomerCardNo").alias("out_key"),
                            json_without_nulls(["InvoiceNumber", "CustomerCardNo", "TotalAmount",
@@ -365,9 +361,6 @@ def _fallback_times(out_schema: T.StructType):
         if not frames:
             return
         rows = pd.concat(frames).sort_values("msg_offset")
-        rows = rows[rows["msg_offset"] > last]
-        if rows.empty:
-            return
         own = rows["CreatedTime"].where(rows["CreatedTime"] > 0)
         seen = own.cummax()
         if best is not None:
@@ -375,7 +368,7 @@ def _fallback_times(out_schema: T.StructType):
         event = own.fillna(seen)
         out = rows.assign(event_ms=event)[event.notna()]
         top = seen.max()
-        state.update((None if pd.isna(top) else int(top), int(rows["msg_offset"].iloc[-1])))
+        state.update((None if pd.isna(top) else int(top), max(last, int(rows["msg_offset"].iloc[-1]))))
         if not out.empty:
             out = out.assign(event_ms=out["event_ms"].astype("int64"))
             yield out[names]
@@ -404,16 +397,14 @@ def fallback_time_stream(stream: DataFrame, columns: list[str], keys: list[str]
 
 
 def run_store_window_counts(spark: SparkSession, source_folder: str, store_path: str, checkpoint: str,
-                            topic: str = "pos_invoices", delay: str = "1435 minutes",
-                            max_files_per_trigger: int | None = None):
+                            topic: str = "pos_invoices", max_files_per_trigger: int | None = None):
     """Invoices per store and 5-minute event-time window, emitted as windows
     change (update mode) and upserted into a store keyed by (store, window).
-    State for a window is dropped once the watermark (latest event time minus
-    ``delay``) passes its end."""
+    Every record counts however late it comes: the state keeps one count per
+    store and window, as the stored table does."""
     stream = dedup_stream(read_topic_stream(spark, source_folder, topic, max_files_per_trigger))
     timed = fallback_time_stream(stream, ["msg_key"]).where(F.col("msg_key").isNotNull())
-    counts = (timed.withWatermark("event_time", delay)
-                   .groupBy(F.col("msg_key").alias("StoreID"), F.window("event_time", "5 minutes"))
+    counts = (timed.groupBy(F.col("msg_key").alias("StoreID"), F.window("event_time", "5 minutes"))
                    .agg(F.count(F.lit(1)).alias("count")))
     store = KeyedStore(spark, store_path, ["StoreID", "window_start"], "_batch")
 

@@ -28,11 +28,11 @@ def test_catalog_reader_coerces_codes_and_prices(spark):
     folder = tempfile.mkdtemp(prefix="keyflow-catalog-")
     # A made-up catalog: bare-number codes, quoted prices, one unusable price.
     with open(os.path.join(folder, "products.json"), "w") as fh:
-        fh.write('[{"ItemCode": 458, "ItemDescription": "Wine glass", "ItemPrice": "1849.00"},\n'
-                 ' {"ItemCode": "459", "ItemDescription": "Mug", "ItemPrice": 120.5},\n'
-                 ' {"ItemCode": 460, "ItemDescription": "Plate", "ItemPrice": "n/a"}]')
+        fh.write('[{"ItemCode": 71, "ItemDescription": "Tin whistle", "ItemPrice": "64.00"},\n'
+                 ' {"ItemCode": "72", "ItemDescription": "Mug", "ItemPrice": 120.5},\n'
+                 ' {"ItemCode": 73, "ItemDescription": "Plate", "ItemPrice": "n/a"}]')
     got = {r["ItemCode"]: (r["ItemDescription"], r["ItemPrice"]) for r in read_products(spark, folder).collect()}
-    assert got == {"458": ("Wine glass", 1849.0), "459": ("Mug", 120.5), "460": ("Plate", None)}
+    assert got == {"71": ("Tin whistle", 64.0), "72": ("Mug", 120.5), "73": ("Plate", None)}
 
 
 def test_json_array_documents_round_trip(spark):

@@ -31,44 +31,44 @@ def write_topic(folder: str, name: str, records: list[dict], payload: pa.Schema)
 def folder():
     d = tempfile.mkdtemp(prefix="keyflow-goldens-")
     write_topic(d, "text_lines", [{"msg_key": None, "value": v} for v in
-                                  ["hello1", "hello2", "Hello Balaji", "How are you doing Balaji",
-                                   "How are things at your end?"]],
+                                  ["tide1", "tide2", "Hello Harbour", "Where are the boats, harbour",
+                                   "Where are tides lower?"]],
                 pa.schema([("value", pa.string())]))
     write_topic(d, "price_ticks", [{"msg_key": k, "value": v} for k, v in
-                                   [("EDMUNDKNIFE", "10500"), ("EDMUNDKNIFE", "10700"), ("EDMUNDKNIFE", "12000"),
-                                    ("NEWLANDPAINTING", "95000")]],
+                                   [("BREADKNIFE", "310"), ("BREADKNIFE", "325"), ("BREADKNIFE", "340"),
+                                    ("OAKTABLE", "2100")]],
                 pa.schema([("value", pa.string())]))
     emp = pa.struct([("id", pa.string()), ("name", pa.string()), ("department", pa.string()), ("salary", pa.int32())])
-    people = [("101", "Prashant", "engineering", 5000), ("102", "John", "accounts", 8000),
-              ("103", "Abdul", "engineering", 3000), ("104", "Melinda", "support", 7000),
-              ("105", "Jimmy", "support", 6000), ("101", "Prashant", "support", 5000),
-              ("104", "Melinda", "engineering", 7000)]
+    people = [("E7", "Ines", "workshop", 410), ("E8", "Tomas", "office", 520),
+              ("E9", "Wren", "workshop", 250), ("E10", "Kaja", "yard", 330),
+              ("E11", "Odo", "yard", 290), ("E7", "Ines", "yard", 410),
+              ("E10", "Kaja", "workshop", 330)]
     write_topic(d, "employee_changes", [{"msg_key": None, "value": dict(zip(["id", "name", "department", "salary"], p))}
                                         for p in people], pa.schema([("value", emp)]))
-    invoices = [("STR1534", 1549360860000), ("STR1535", 1549360900000), ("STR1534", 1549360999000),
-                ("STR1536", 1549361160000), ("STR1534", 1549361270000), ("STR1536", 1549361370000)]
+    invoices = [("STR21", 1549360860000), ("STR22", 1549360900000), ("STR21", 1549360999000),
+                ("STR23", 1549361160000), ("STR21", 1549361270000), ("STR23", 1549361370000)]
     write_topic(d, "pos_invoices", [{"msg_key": s, "CreatedTime": t, "StoreID": s} for s, t in invoices],
                 pa.schema([("CreatedTime", pa.int64()), ("StoreID", pa.string())]))
     req_schema = pa.schema([("TransactionID", pa.string()), ("CreatedTime", pa.int64()),
                             ("SourceAccountID", pa.string()), ("TargetAccountID", pa.string()),
                             ("Amount", pa.float64()), ("OTP", pa.string())])
-    reqs = [("100001", 1550149860000, "131100", 3000.0, "852960"), ("100002", 1550149920000, "131200", 2000.0, "931749"),
-            ("100003", 1550149980000, "131300", 5000.0, "591296"), ("100004", 1550150100000, "131400", 1000.0, "283084")]
+    reqs = [("P1", 1550149860000, "A1", 3000.0, "11"), ("P2", 1550149920000, "A2", 2000.0, "22"),
+            ("P3", 1550149980000, "A3", 5000.0, "33"), ("P4", 1550150100000, "A4", 1000.0, "44")]
     write_topic(d, "payment_requests", [{"msg_key": t, "TransactionID": t, "CreatedTime": c, "SourceAccountID": s,
-                                         "TargetAccountID": "151837", "Amount": a, "OTP": o} for t, c, s, a, o in reqs],
+                                         "TargetAccountID": "B1", "Amount": a, "OTP": o} for t, c, s, a, o in reqs],
                 req_schema)
-    confs = [("100001", 1550150100000, "852960"), ("100002", 1550150280000, "931749"),
-             ("100004", 1550150040000, "283086")]
+    confs = [("P1", 1550150100000, "11"), ("P2", 1550150280000, "22"),
+             ("P4", 1550150040000, "45")]
     write_topic(d, "payment_confirmations", [{"msg_key": t, "TransactionID": t, "CreatedTime": c, "OTP": o}
                                              for t, c, o in confs],
                 pa.schema([("TransactionID", pa.string()), ("CreatedTime", pa.int64()), ("OTP", pa.string())]))
     user = pa.struct([("UserName", pa.string()), ("LoginID", pa.string()), ("LastLogin", pa.int64())])
     write_topic(d, "user_profiles", [{"msg_key": i, "value": {"UserName": n, "LoginID": i, "LastLogin": t}} for n, i, t in
-                                     [("Prashant", "100001", 1550150109302), ("Alisha", "100009", 1550150280409),
-                                      ("Abdul", "100087", 1550150290305)]], pa.schema([("value", user)]))
+                                     [("Ines", "P1", 1550150109302), ("Pia", "U9", 1550150280409),
+                                      ("Wren", "U87", 1550150290305)]], pa.schema([("value", user)]))
     login = pa.struct([("LoginID", pa.string()), ("CreatedTime", pa.int64())])
     write_topic(d, "user_logins", [{"msg_key": i, "value": {"LoginID": i, "CreatedTime": t}} for i, t in
-                                   [("100001", 1550150291000), ("100087", 1550150580000)]], pa.schema([("value", login)]))
+                                   [("P1", 1550150291000), ("U87", 1550150580000)]], pa.schema([("value", login)]))
     kinds = ["Sports", "Politics", "LocalNews", "WorldNews", "Health", "Lifestyle", "Literature", "Education",
              "Social", "Business"]
     inv = pa.struct([("InventoryID", pa.string()), ("NewsType", pa.string())])
@@ -82,18 +82,18 @@ def folder():
 
 def test_uppercase_keeps_keys(spark, folder):
     got = [r["value_upper"] for r in text.uppercase_values(spark, folder).orderBy("msg_offset").collect()]
-    assert got[:2] == ["HELLO1", "HELLO2"]
+    assert got[:2] == ["TIDE1", "TIDE2"]
 
 
 def test_auction_table_keeps_latest_knife(spark, folder):
-    assert [tuple(r) for r in tables.auction_price_table(spark, folder).collect()] == [("EDMUNDKNIFE", "12000")]
+    assert [tuple(r) for r in tables.auction_price_table(spark, folder).collect()] == [("BREADKNIFE", "340")]
 
 
 def test_word_counts(spark, folder):
     counts = {r["word"]: r["count"] for r in text.streaming_word_count(spark, folder).collect()}
-    for w in ("balaji", "how", "are"):
+    for w in ("harbour", "where", "are"):
         assert counts[w] == 2
-    for w in ("hello", "you", "doing", "things", "at", "your", "end?"):
+    for w in ("hello", "the", "boats,", "tides", "lower?"):
         assert counts[w] == 1
 
 
@@ -103,9 +103,9 @@ def _measures(df):
 
 def test_department_totals_stream_and_table(spark, folder):
     assert _measures(tables.department_stream_totals(spark, folder)) == {
-        "accounts": (8000, 1, 8000.0), "engineering": (15000, 3, 5000.0), "support": (18000, 3, 6000.0)}
+        "office": (520, 1, 520.0), "workshop": (990, 3, 330.0), "yard": (1030, 3, 1030 / 3)}
     assert _measures(tables.department_table_totals(spark, folder)) == {
-        "accounts": (8000, 1, 8000.0), "engineering": (10000, 2, 5000.0), "support": (11000, 2, 5500.0)}
+        "office": (520, 1, 520.0), "workshop": (580, 2, 290.0), "yard": (700, 2, 350.0)}
 
 
 def _at(hh, mm, ss=0):
@@ -119,29 +119,29 @@ def _utc(ts):
 def test_tumbling_hopping_and_session_windows(spark, folder):
     tumbling = {(r["StoreID"], _utc(r["window_start"])): r["count"]
                 for r in windows.store_invoice_window_counts(spark, folder).collect()}
-    assert tumbling == {("STR1534", _at(10, 0)): 2, ("STR1535", _at(10, 0)): 1,
-                        ("STR1534", _at(10, 5)): 1, ("STR1536", _at(10, 5)): 2}
+    assert tumbling == {("STR21", _at(10, 0)): 2, ("STR22", _at(10, 0)): 1,
+                        ("STR21", _at(10, 5)): 1, ("STR23", _at(10, 5)): 2}
     hopping = windows.hopping_window_count(spark, folder).collect()
     assert len(hopping) == 24 and sum(r["count"] for r in hopping) == 30
     sessions = {(r["StoreID"], _utc(r["session_start"]), _utc(r["session_end"])): r["count"]
                 for r in windows.session_window_count(spark, folder).collect()}
-    assert sessions == {("STR1534", _at(10, 1), _at(10, 7, 50)): 3, ("STR1535", _at(10, 1, 40), _at(10, 1, 40)): 1,
-                        ("STR1536", _at(10, 6), _at(10, 9, 30)): 2}
+    assert sessions == {("STR21", _at(10, 1), _at(10, 7, 50)): 3, ("STR22", _at(10, 1, 40), _at(10, 1, 40)): 1,
+                        ("STR23", _at(10, 6), _at(10, 9, 30)): 2}
 
 
 def test_payment_status(spark, folder):
     got = {r["TransactionID"]: r["Status"] for r in payments.payment_status_join(spark, folder).collect()}
-    assert got == {"100001": "Success", "100004": "Failure"}
+    assert got == {"P1": "Success", "P4": "Failure"}
     outer = {(r["TransactionID"], r["Status"]) for r in payments.payment_outer_join(spark, folder).collect()}
-    assert outer == {("100001", "Success"), ("100004", "Failure"), ("100002", "Unconfirmed"),
-                     ("100003", "Unconfirmed"), ("100002", "Orphan")}
+    assert outer == {("P1", "Success"), ("P4", "Failure"), ("P2", "Unconfirmed"),
+                     ("P3", "Unconfirmed"), ("P2", "Orphan")}
     left = {(r["TransactionID"], r["Status"]) for r in payments.payment_outer_join(spark, folder, how="left").collect()}
-    assert ("100002", "Orphan") not in left and len(left) == 4
+    assert ("P2", "Orphan") not in left and len(left) == 4
 
 
 def test_user_last_login(spark, folder):
     got = {r["LoginID"]: (r["UserName"], r["LastLogin"]) for r in tables.user_last_login(spark, folder).collect()}
-    assert got == {"100001": ("Prashant", 1550150291000), "100087": ("Abdul", 1550150580000)}
+    assert got == {"P1": ("Ines", 1550150291000), "U87": ("Wren", 1550150580000)}
 
 
 def test_clicks_and_top_three(spark, folder):
