@@ -125,7 +125,7 @@ def fingerprint_report(docs: DataFrame, radius: int = 3) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                       F.substring("next_text", F.lit(1), half))
     both = (_with_next(texts).select("doc_id", "key", "next_key", n_chars.alias("n_chars"), "text", edited.alias("edited"))
-            .select("doc_id", "key", "next_key", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+            .select("doc_id", "key", "next_key", "n_chars", F.unhex(F.sha2(F.col("edited").cast("binary"), 256)).alias("edited_sha256"),
                     F.posexplode(F.array("text", "edited")).alias("version", "text")))
     keys = ["doc_id", "key", "next_key", "n_chars", "edited_sha256"]
     prints = fingerprints(both, [*keys, "version"], "text")
@@ -142,7 +142,7 @@ def fingerprint_report(docs: DataFrame, radius: int = 3) -> DataFrame:
     own = (F.col("high"), F.col("low"))
     likeness = lambda kind: 1 - distance(own, (F.col(f"{kind}_high"), F.col(f"{kind}_low"))) / 128
     return (prints.join(following, "next_key").join(near, ["high", "low"], "left")
-            .select("doc_id", "n_chars", "edited_sha256", as_text(*own).alias("fingerprint"),
+            .select("doc_id", "n_chars", F.lower(F.hex("edited_sha256")).alias("edited_sha256"), as_text(*own).alias("fingerprint"),
                     as_text(F.col("edited_high"), F.col("edited_low")).alias("edited_fingerprint"),
                     likeness("edited").alias("near_edited"), likeness("next").alias("near_next"),
                     F.coalesce("n_near", F.lit(0)).alias("n_near")))
