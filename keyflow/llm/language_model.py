@@ -216,7 +216,7 @@ def _per_row(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from the rows where ``held_out`` is false and score all.
 
-    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
+    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score,
     score``: both scores are log10 probabilities of the whole text with its
     end, ``base_score`` under add-one word frequencies. Null texts count as
     empty; a null ``held_out`` as false; rows equal in id and text are

@@ -94,11 +94,21 @@ def find_notices(words: list[Word], template: list[Word], least: float) -> Itera
     # Any match of the required size has one of this many of the template's rarest words.
     spare = len(template) - max(1, -int(-least * len(template) // 1)) + 1
     rare = set(sorted(set(template), key=lambda w: (count[w], w))[:spare])
-    for at in (i for i, word in enumerate(words) if word in rare):
+    places = [i for i, word in enumerate(words) if word in rare]
+    following: dict[Word, int] = {}
+    until = {}
+    for i in reversed(places):
+        until[i] = following.get(words[i], len(words))
+        following[words[i]] = i
+    latest: dict[Word, int] = {}
+    for at in places:
+        before, latest[words[at]] = latest.get(words[at], -1), at
         if at < done:
             continue
-        start = max(done, at - 2 * len(template))
-        found = align(words[start:at + 2 * len(template)], template)
+        start, end = max(done, at - 2 * len(template)), at + 2 * len(template)
+        if template.count(words[at]) == 1:  # other places of the word belong to other notices
+            start, end = max(start, before + 1), min(end, until[at])
+        found = align(words[start:end], template)
         if len(found) >= least * len(template):
             done = start + found[-1][0] + 1
             yield len(found) / len(template), start + found[0][0], done - 1

@@ -36,6 +36,7 @@ _WORD = re.compile(r"\S*[^\s.,;:?!]")
 # log10 cost of a look-alike left as it is, and of one replaced.
 _KEPT, _REPLACED = -2.0, -0.3
 _LONGEST = 64
+_GAP_SIGNS = " .*_-"
 _PREFIX_BYTES = (4, 5, 6, 1 << 20)
 
 # The same signs of a disguise in bytes, to pass over the many texts without any.
@@ -65,12 +66,11 @@ class Restorer:
     def __init__(self, model: CharacterModel) -> None:
         self._scores = lru_cache(1 << 18)(lambda code: float(model.scores(np.array([code], dtype=np.int32))[0]))
         self._symbol = lru_cache(1 << 12)(lambda char: int(symbols_of(char)[0]))
-        self.word = lru_cache(1 << 17)(self._decode)
+        self.word = lru_cache(1 << 17)(lambda word: self._decode(word)
+                                       if len(word) <= _LONGEST and _DISGUISED.search(word) else word)
 
     def _decode(self, word: str) -> str:
-        """The likeliest original of one word (Viterbi; a state is the last three symbols)."""
-        if len(word) > _LONGEST or not _DISGUISED.search(word):
-            return word
+        """The likeliest original (Viterbi; a state is the last three symbols); a gap may be a space or nothing."""
         steps, at = [], 0
         while at < len(word):
             end = at
@@ -78,7 +78,9 @@ class Restorer:
                 end += 1
             letters = LOOK_ALIKES.get(word[at], "")
             options = [(letter, _REPLACED) for letter in letters] + [(word[at], _KEPT if letters else 0.0)]
-            if end - at > 2:
+            if word[at] in _GAP_SIGNS and len(word) > 1:
+                steps.append([("", 0.0), (" ", 0.0)])
+            elif end - at > 2:
                 steps.append([(text * n, cost) for text, cost in options for n in (1, 2)])
             else:
                 steps += [options] * (end - at)
@@ -102,7 +104,7 @@ class Restorer:
         """The lower-cased text with disguised words restored; runs of over 64 characters stay as they are."""
         text = text.lower()
         if _SPACED.search(text):
-            text = _SPACED.sub(lambda m: re.sub(r"[ .*_\-]", "", m[0]), text)
+            text = _SPACED.sub(lambda m: self._decode(m[0]), text)
         if not _DISGUISED.search(text):
             return text
         return _WORD.sub(lambda m: self.word(m[0]), text)
