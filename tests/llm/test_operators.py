@@ -81,7 +81,8 @@ def test_linked_sets_always_share_a_signature():
             for left in {0, spare // 2, spare}:
                 parts = draw.permutation(union)
                 a, b = np.sort(parts[left:]), np.sort(parts[:len(union) - (spare - left)])
-                keys = [set(shingle_join.set_signatures(x, percent, levels).tolist()) for x in (a, b)]
+                keys = [{(at, k) for at, own in shingle_join.set_signatures(x, percent, levels) for k in own.tolist()}
+                        for x in (a, b)]
                 assert keys[0] & keys[1] or np.array_equal(a, b)
 
 
