@@ -5,7 +5,8 @@ neighbours to its smallest neighbour, in the other its smaller neighbours and
 itself. Both keep the components, never add edges, and shorten paths by
 about half, so even a long chain ends as a star around its smallest node
 after a number of rounds that grows with the logarithm of its length. The
-loop ends when a round changes nothing, whatever number of rounds that takes.
+loop ends when a round changes nothing, whatever number of rounds that takes;
+edges that already form such stars take one round.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     given = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).distinct().checkpoint()
     nodes = given.select(F.explode(F.array("x", "y")).alias("node")).where("node is not null").distinct()
     stars = given.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-    state = None
+    state = _state(stars)
     while True:
-        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = stars.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         large = large.checkpoint()
