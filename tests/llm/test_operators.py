@@ -71,6 +71,18 @@ def test_components_equal_all_pairs(docs, empty):
     assert shingle_join.without_near_copies(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("at_once", [7, 1 << 20])
+def test_links_join_into_components(spark, monkeypatch, at_once):
+    monkeypatch.setattr(shingle_join, "LINKS_AT_ONCE", at_once)
+    draw = random.Random(3)
+    names = draw.sample(range(-10**18, 10**18), 140)
+    links = list(zip(names[:60], names[1:61])) + [(names[70], n) for n in names[71:100]] + [(names[120], names[121])] * 3
+    draw.shuffle(links)
+    groups = [names[:61], names[70:100], names[120:122]]
+    found = shingle_join.link_components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()
+    assert sorted(map(tuple, found)) == sorted((n, min(group)) for group in groups for n in group)
+
+
 def test_linked_sets_always_share_a_signature():
     draw = np.random.default_rng(1)
     for percent in (80, 85):
