@@ -219,6 +219,22 @@ def test_license_notices(spark, docs, empty):
     assert licenses.scan_licenses(empty, licenses.NOTICES).count() == 0
 
 
+def test_license_texts_and_headers(spark):
+    # Public license texts between made-up words, some with changed words or standing twice.
+    forms, prose = licenses.common_licenses(), " ".join(t or "" for t in made_up_texts()[:20])
+    rows, expected = [], []
+    for name, texts in forms.items():
+        for text in texts:
+            words = text.split(" ")
+            words[len(words) // 2:len(words) // 2 + len(words) // 50] = ["changed"] * (len(words) // 50)
+            rows.append((len(rows), f"{prose} {' '.join(words)} {prose}"))
+            expected.append((len(expected), name))
+    rows.append((len(rows), f"(c) A. All rights reserved.\n{forms['MIT'][-1]}\n{forms['MIT'][-1]}\n{forms['BSD-2-Clause'][-1]}"))
+    expected += [(len(rows) - 1, name) for name in ("All-Rights-Reserved", "BSD-2-Clause", "MIT", "MIT")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), forms).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == expected
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(url_rules.PAGE_RULES, "verdict string, host string, path string")
     urls = {"http://a.example.NET/en/1": "example.net/en/", "http://example.net/de/": "net/", "https://x.org/fr/?a": "org/fr/",
