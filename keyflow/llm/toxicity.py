@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -28,94 +29,99 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 _LIKE = "[" + re.escape("".join(LOOK_ALIKES)) + "]"
 _LETTER = r"[^\W\d_]"
-_SPACED = re.compile(rf"(?<!\S)(?:(?:[a-z]|{_LIKE})[ .*_\-]){{2,}}(?:[a-z]|{_LIKE})(?![^\s.,;:?!])")
-_DISGUISED = re.compile(rf"{_LETTER}{_LIKE}+{_LETTER}|(?<!\S){_LIKE}+{_LETTER}|{_LETTER}[0134579@$](?!\S)"
-                        rf"|({_LETTER})\1\1")
-# A word without the marks that end it.
-_WORD = re.compile(r"\S*[^\s.,;:?!]")
+_ALONE = rf"(?:{_LETTER}|{_LIKE})"
+# Whatever is neither letter, digit nor look-alike may set letters apart.
+_GAP = rf"(?:(?!{_LIKE})[\W_])"
+_SPACED = re.compile(rf"""(?<![^\s("'\[{{“„«])(?:{_ALONE}{_GAP}+){{2,}}{_ALONE}(?![^\s.,;:?!)"'\]}}”“»])""")
+_DISGUISED = re.compile(rf"{_LIKE}|({_LETTER})\1\1")
+_WORD = re.compile(r"\S+")
+_END_MARKS = ".,;:?!"
 # log10 cost of a look-alike left as it is, and of one replaced.
 _KEPT, _REPLACED = -2.0, -0.3
+# Longer words aren't remembered, and paths are written out this many steps at a time.
 _LONGEST = 64
-_GAP_SIGNS = " .*_-"
+_WORD_GAPS, _ANY_GAPS = re.compile(r"[.*_\-]+"), re.compile(f"{_GAP}+")
 _PREFIX_BYTES = (4, 5, 6, 1 << 20)
 
-# The same signs of a disguise in bytes, to pass over the many texts without any.
-_LIKE_BYTES, _LIKE_ENDS, _GAPS = (np.isin(np.arange(256), np.frombuffer(x, np.uint8)) for x in (
-    "".join(LOOK_ALIKES).encode(), b"0134579@$", b" \t\n\r.*_-"))
 _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 
-def maybe_disguised(texts: pa.Array) -> np.ndarray:
-    """Which of the lower-cased texts can hold a disguised word."""
-    out = []
-    for _, _, data, offsets in text_slices(texts):
-        padded = np.concatenate((data, np.full(5, 32, dtype=np.uint8)))
-        letter, like, gap = _IS_LETTER[padded], _LIKE_BYTES[padded], _GAPS[padded]
-        signs = (like[:-5] & letter[1:-4]) | (letter[:-5] & _LIKE_ENDS[padded[1:-4]])
-        signs |= letter[:-5] & (padded[:-5] == padded[1:-4]) & (padded[:-5] == padded[2:-3])
-        alone = letter | like
-        signs |= alone[:-5] & gap[1:-4] & alone[2:-3] & gap[3:-2] & alone[4:-1] & ~alone[5:]
-        out.append(np.diff(np.concatenate(([0], np.cumsum(signs)))[offsets]) > 0)
-    return np.concatenate([np.empty(0, dtype=bool), *out])
-
-
 class Restorer:
     """Finds disguised words in a text and writes them out plainly."""
 
     def __init__(self, model: CharacterModel) -> None:
         self._scores = lru_cache(1 << 18)(lambda code: float(model.scores(np.array([code], dtype=np.int32))[0]))
         self._symbol = lru_cache(1 << 12)(lambda char: int(symbols_of(char)[0]))
-        self.word = lru_cache(1 << 17)(lambda word: self._decode(word)
-                                       if len(word) <= _LONGEST and _DISGUISED.search(word) else word)
+        self._remembered = lru_cache(1 << 17)(self._restore)
 
-    def _decode(self, word: str) -> str:
+    def _decode(self, word: str, gaps: re.Pattern[str]) -> str:
         """The likeliest original (Viterbi; a state is the last three symbols); a gap may be a space or nothing."""
-        steps, at = [], 0
-        while at < len(word):
-            end = at
-            while end < len(word) and word[end] == word[at]:
+        # Digits without any letter are most often a number.
+        kept = 0.0 if any(map(str.isdigit, word)) and not any(map(str.isalpha, word)) else _KEPT
+        done, at, steps = [], 0, 0
+        paths = {0: (0.0, "")}
+        while at <= len(word):
+            char, end = word[at:at + 1] or " ", at + 1
+            while end < len(word) and word[end] == char:
                 end += 1
-            letters = LOOK_ALIKES.get(word[at], "")
-            options = [(letter, _REPLACED) for letter in letters] + [(word[at], _KEPT if letters else 0.0)]
-            if word[at] in _GAP_SIGNS and len(word) > 1:
-                steps.append([("", 0.0), (" ", 0.0)])
-            elif end - at > 2:
-                steps.append([(text * n, cost) for text, cost in options for n in (1, 2)])
+            letters, times = LOOK_ALIKES.get(char, ""), 1
+            options = [(letter, _REPLACED) for letter in letters] + [(char, kept if letters else 0.0)]
+            if at < len(word) and (gap := gaps.match(word, at)):
+                options, end = [("", 0.0), (" ", 0.0)], gap.end()
+            elif end - at > 2 and (letters and not char.isdigit() or char.isalpha() or kept):
+                options = [(text * n, cost) for text, cost in options for n in (1, 2)]
             else:
-                steps += [options] * (end - at)
+                times = end - at
+            for _ in range(times):
+                paths = self._step(paths, options)
+                steps += 1
+                if steps % _LONGEST == 0:  # what all paths agree on is settled
+                    settled = commonprefix([text for _, text in paths.values()])
+                    done.append(settled)
+                    paths = {state: (score, text[len(settled):]) for state, (score, text) in paths.items()}
             at = end
-        paths = {0: (0.0, "")}
-        for options in [*steps, [(" ", 0.0)]]:
-            best: dict[int, tuple[float, str]] = {}
-            for state, (score, text) in paths.items():
-                for addition, cost in options:
-                    now, total = state, score + cost
-                    for char in addition:
-                        code = now * SYMBOLS + self._symbol(char)
-                        total += self._scores(code)
-                        now = code % SYMBOLS ** 3
-                    if now not in best or total > best[now][0]:
-                        best[now] = (total, text + addition)
-            paths = best
-        return max(paths.values())[1].strip()
+        return "".join([*done, max(paths.values())[1]]).strip()
+
+    def _step(self, paths: dict[int, tuple[float, str]], options: list[tuple[str, float]]) -> dict[int, tuple[float, str]]:
+        """The best path to every state that one more character can lead to."""
+        best: dict[int, tuple[float, str]] = {}
+        for state, (score, text) in paths.items():
+            for addition, cost in options:
+                now, total = state, score + cost
+                for char in addition:
+                    code = now * SYMBOLS + self._symbol(char)
+                    total += self._scores(code)
+                    now = code % SYMBOLS ** 3
+                if now not in best or total > best[now][0]:
+                    best[now] = (total, text + addition)
+        return best
+
+    def _restore(self, word: str) -> str:
+        plain = word.rstrip(_END_MARKS)
+        return self._decode(plain, _WORD_GAPS) + word[len(plain):] if _DISGUISED.search(plain) else word
+
+    def word(self, word: str) -> str:
+        """One word as it was meant."""
+        return self._remembered(word) if len(word) <= _LONGEST else self._restore(word)
 
     def text(self, text: str) -> str:
-        """The lower-cased text with disguised words restored; runs of over 64 characters stay as they are."""
-        text = text.lower()
-        if _SPACED.search(text):
-            text = _SPACED.sub(lambda m: self._decode(m[0]), text)
-        if not _DISGUISED.search(text):
-            return text
-        return _WORD.sub(lambda m: self.word(m[0]), text)
+        """The lower-cased text with disguised words restored."""
+        text = _SPACED.sub(lambda m: self._decode(m[0], _ANY_GAPS), text.lower())
+        out, at = [], 0
+        while sign := _DISGUISED.search(text, at):
+            before = text[at:sign.start()]
+            start = sign.start() - (len(before.rsplit(None, 1)[-1]) if before and not before[-1].isspace() else 0)
+            end = _WORD.match(text, start).end()
+            out += text[at:start], self.word(text[start:end])
+            at = end
+        return "".join([*out, text[at:]])
 
 
 def text_features(texts: pa.Array, restorer: Restorer) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each run of texts: their number, and row and hash of every word and word beginning."""
     for first, end, _, _ in text_slices(texts):
-        plain = [f"{t.lower()} " if t else "" for t in texts[first:end].to_pylist()]
-        for i in np.flatnonzero(maybe_disguised(pa.array(plain, pa.large_string()))):
-            plain[i] = restorer.text(plain[i]) + " "
+        plain = [f"{restorer.text(t)} " if t else "" for t in texts[first:end].to_pylist()]
         for _, _, data, offsets in text_slices(pa.array(plain, pa.large_string())):
             inside = np.concatenate(([False], _IS_LETTER[data], [False]))
             borders = np.flatnonzero(inside[1:] != inside[:-1])

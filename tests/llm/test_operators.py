@@ -209,6 +209,19 @@ def test_disguised_words_are_scored_as_toxic(spark, docs, empty):
     assert docs.select(toxicity.toxicity_scorer(empty, labels)).count() == docs.count()
 
 
+def test_all_disguises_are_undone():
+    # Invented words, "snorbtass" and "grübleck", in the place of offensive ones.
+    data = np.frombuffer(("snorbtass grübleck and others 455 2019 " * 300).encode(), np.uint8)
+    codes, _ = characters.four_grams(data, np.array([0, len(data)]))
+    restorer = toxicity.Restorer(characters.CharacterModel.fit(np.bincount(codes, minlength=characters.SYMBOLS ** 4)))
+    for text in ("snorbta$$", "snorb7a55", "s  n\to\nr b t a  s s", "(s n o r b t a s s)", "snorbtaaaa$$"):
+        assert restorer.text(text).strip("()") == "snorbtass"
+    assert restorer.text("g r ü b l e c k") == restorer.text("grüüüübl3ck") == "grübleck"
+    assert restorer.text("sn0rbtass," * 40) == "snorbtass," * 40
+    assert restorer.text("s n o r b t a s s " * 40).split() == ["snorbtass"] * 40
+    assert restorer.text("and 455 others, 2019!") == "and 455 others, 2019!"
+
+
 def test_license_notices(spark, docs, empty):
     # Made-up texts around public license notices, one with a changed word.
     rows = [(1, "x y. Released under the MIT License. z " * 2), (2, "licensed under the Apache licence, version 2.0"),
