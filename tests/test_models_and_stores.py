@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from keyflow.operators import joins, models
+from keyflow.plans import analytics
 from keyflow.streaming.store import KeyedStore
 
 HOUR = 3_600_000
@@ -40,6 +41,19 @@ def test_anomaly_model_flags_planted_outliers(spark):
     assert len(flagged - planted) <= 0.02 * len(scored)
 
 
+def test_odd_amounts_are_flagged_wherever_they_stand(spark, sf001, tmp_path):
+    invoices = spark.read.parquet(os.path.join(sf001, "pos_invoices.parquet"))
+    usable = invoices.where("StoreID is not null and TotalAmount is not null")
+    early, late = usable.selectExpr("min(msg_offset)", "max(msg_offset)").first()
+    # Two amounts are made up for the test.
+    odd = F.when(F.col("msg_offset").isin(early, late), F.lit(1e9).cast(invoices.schema["TotalAmount"].dataType))
+    invoices.withColumn("TotalAmount", F.coalesce(odd, "TotalAmount")).write.parquet(str(tmp_path / "pos_invoices.parquet"))
+    out = analytics.invoice_amount_anomalies(spark, str(tmp_path)).cache()
+    found = {r.msg_offset: r.in_training for r in out.where("anomaly").collect()}
+    assert found[early] and not found[late]
+    assert out.select("msg_offset").distinct().count() == invoices.select("msg_offset").distinct().count()
+
+
 def test_segments_recover_separated_store_groups(spark):
     rng = random.Random(3)
     rows = []
