@@ -68,17 +68,21 @@ def distance(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
 def within_radius(prints: DataFrame, radius: int = 3) -> DataFrame:
     """All pairs of different fingerprints (``high``, ``low``) that differ in at most ``radius`` bits.
 
-    The 128 bits are cut into ``radius + 1`` blocks, of which near
+    The 128 bits are cut into ``radius + 1`` blocks at bit borders, of which near
     fingerprints have at least one in common; one table per block brings it to
     the front as the join key. Equal fingerprints count as one. Returns
     ``high, low, other_high, other_low``, each pair once, smaller first.
     """
     one = prints.select("high", "low").where("high is not null").distinct()
-    digits, size = as_text(F.col("high"), F.col("low")), -(-32 // (radius + 1))
     if radius > 31:
         raise ValueError("the radius must be below 32")
-    tables = one.select("high", "low", F.posexplode(F.array(
-        *(F.substring(digits, at + 1, size) for at in range(0, 32, size)))).alias("table", "block"))
+    borders = [at * 128 // (radius + 1) for at in range(radius + 2)]
+    signed = lambda bits: F.lit(bits - (1 << 64) * (bits >> 63))
+    masks = [(1 << end) - (1 << start) for start, end in zip(borders, borders[1:])]
+    tables = one.select("high", "low", F.posexplode(F.array(*(
+        F.struct(F.col("high").bitwiseAND(signed(mask >> 64)).alias("high_bits"),
+                 F.col("low").bitwiseAND(signed(mask & (1 << 64) - 1)).alias("low_bits"))
+        for mask in masks))).alias("table", "block"))
     others = tables.withColumnsRenamed({"high": "other_high", "low": "other_low"})
     near = distance((F.col("high"), F.col("low")), (F.col("other_high"), F.col("other_low"))) <= radius
     smaller = F.struct("high", "low") < F.struct("other_high", "other_low")

@@ -142,6 +142,19 @@ def test_block_tables_find_all_near_fingerprints(spark):
     assert {((r[0], r[1]), (r[2], r[3])) for r in found} == expected and len(found) == len(expected)
 
 
+def test_block_tables_fit_every_radius(spark):
+    signed = lambda x: x - (1 << 64) * (x >> 63)
+    for radius in (0, 8, 31):
+        # Changed bits lie evenly apart, so that they touch as many blocks as they can.
+        value = random.Random(radius).getrandbits(128)
+        spread = [value ^ sum(1 << at * 128 // n for at in range(n)) for n in range(1, 34)]
+        rows = [(signed(v >> 64), signed(v & (1 << 64) - 1)) for v in (value, *spread)]
+        expected = {tuple(sorted((rows[i], rows[j]))) for i, a in enumerate((value, *spread))
+                    for j, b in enumerate((value, *spread)) if 0 < (a ^ b).bit_count() <= radius}
+        found = fingerprints.within_radius(spark.createDataFrame(rows, "high long, low long"), radius).collect()
+        assert {((r[0], r[1]), (r[2], r[3])) for r in found} == expected and len(found) == len(expected)
+
+
 def test_mix_meets_its_targets(docs, empty):
     rows = mixing.mix_sources(docs).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_sources(docs.repartition(7)).collect()))
