@@ -27,12 +27,12 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflow.llm.tables import read_documents, small, written
-from keyflow.llm.words import text_slices
+from keyflow.llm.words import mix, span_hashes, text_slices
 
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer texts may hold runs of white space that the faster library can't split.
 _LONG_TEXT = 1 << 19
-_KNOWN_WINDOWS = 1 << 15
+_KNOWN_WINDOWS = 1 << 17
 _SLICE_BYTES = 1 << 18
 # Larger groups count their tokens before linking them, so that repeated tokens need no room.
 _FEW_LINKS = 64
@@ -112,18 +112,25 @@ class Aligner:
         self._groups, self._ends = array("q"), array("q", [0])
         self._links, self._times = array("q"), array("q")
 
-    def _encoded(self, text: str) -> tuple[list[int], list[int]]:
-        """Token ids under both; none where the tokens don't give the text back."""
-        if not text:
-            return [], []
-        found = self._encoders[0].encode(" " + text), self._encoders[1].encode(text)
-        given = b" " + text.encode()
-        same = all(b.joined(np.array(ids)) == given for b, ids in zip(self._bytes, found, strict=True))
-        return found if same else ([], [])
-
-    def _align(self, key: tuple[bytes, bytes]) -> int:
+    def _encoded(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids under both tokenizers, end to end, and their number in each text; none where they don't give the text back."""
+        given = [b" " + text.encode() if text else b"" for text in texts]
+        ids, counts, good = [], [], np.array([bool(text) for text in texts], dtype=bool)
+        for side, encoder in enumerate(self._encoders):  # a space goes before the text in A only
+            found = [encoder.encode(text if side else " " + text) if text else [] for text in texts]
+            counts.append(np.array([len(f) for f in found], dtype=np.int64))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, counts[side].sum()))
+            joined, at = self._bytes[side].joined(ids[side]), 0
+            ends = np.concatenate(([0], np.cumsum(self._bytes[side].sizes[ids[side]])))[np.cumsum(counts[side])].tolist()
+            for row, end in enumerate(ends):
+                good[row] &= joined[at:end] == given[row]
+                at = end
+        if good.all():
+            return ids, counts
+        return [i[np.repeat(good, n)] for i, n in zip(ids, counts, strict=True)], [n * good for n in counts]
+
+    def _align(self, a: list[int], b: list[int]) -> int:
         """Cut a window into groups and note the links in each."""
-        a, b = memoryview(key[0]).cast("i").tolist(), memoryview(key[1]).cast("i").tolist()
         (sizes_a, sizes_b), width, links, texts = self._sizes, self.width, [], []
         from_a = from_b = to_b = ahead = 0
         for to_a, token in enumerate(a, 1):
@@ -152,10 +159,9 @@ class Aligner:
         self._ends.append(len(self._links))
         self._texts.append(";".join(texts))
         self._groups.append(len(texts))
-        self._windows[key] = len(self._groups) - 1
         return len(self._groups) - 1
 
-    def _windows_of(self, ids: list[np.ndarray], text_ends: np.ndarray) -> tuple[list[int], np.ndarray]:
+    def _windows_of(self, ids: list[np.ndarray], text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The window at each place, and how many of them each text has; ``text_ends`` count bytes."""
         ends = [np.cumsum(b.sizes[i]) for b, i in zip(self._bytes, ids, strict=True)]
         shared = np.intersect1d(*ends, assume_unique=True)
@@ -165,32 +171,35 @@ class Aligner:
         for b, i, at in zip(self._bytes, ids, after, strict=True):
             spaced[:last] &= b.spaced[i[at[:last]]]
         spaced |= np.isin(shared, text_ends)
-        stops = [(a[spaced] * 4).tolist() for a in after]
-        raw_a, raw_b = (i.tobytes() for i in ids)
-        known, out, a, b = self._windows, [], 0, 0
-        for next_a, next_b in zip(*stops, strict=True):
-            key = raw_a[a:next_a], raw_b[b:next_b]
+        stops = [a[spaced] for a in after]
+        starts = [np.concatenate(([0], stop[:-1])) for stop in stops]
+        # Equal windows of a slice have equal hashes, so that each is looked up once.
+        hashes = [span_hashes(i.view(np.uint8), 4 * start, 4 * stop) for i, start, stop in zip(ids, starts, stops, strict=True)]
+        _, first, which = np.unique(mix(hashes[0]) + hashes[1], return_index=True, return_inverse=True)
+        (raw_a, raw_b), (ids_a, ids_b) = (i.tobytes() for i in ids), (i.tolist() for i in ids)
+        known, found = self._windows, []
+        for a, next_a, b, next_b in zip(*(place[first].tolist() for pair in zip(starts, stops, strict=True) for place in pair),
+                                        strict=True):
+            key = raw_a[4 * a:4 * next_a], raw_b[4 * b:4 * next_b]
             at = known.get(key)
-            out.append(self._align(key) if at is None else at)
-            a, b = next_a, next_b
-        return out, np.searchsorted(shared[spaced], text_ends, side="right")
+            if at is None:
+                at = known[key] = self._align(ids_a[a:next_a], ids_b[b:next_b])
+            found.append(at)
+        return np.array(found)[which], np.searchsorted(shared[spaced], text_ends, side="right")
 
     def align(self, texts: list[str | None]) -> dict[str, list | np.ndarray]:
         """Columns of ``aligned_tokens`` but the id, the lists end to end with the place where each text's end."""
         if len(self._windows) > _KNOWN_WINDOWS:
             self._forget()
-        found = [self._encoded(text or "") for text in texts]
-        counts = [np.array([len(f[side]) for f in found], dtype=np.int64) for side in (0, 1)]
-        ids = [np.fromiter(chain.from_iterable(f[side] for f in found), np.int32, counts[side].sum()) for side in (0, 1)]
+        ids, counts = self._encoded(texts)
         if not len(ids[0]):
             none = np.zeros(len(texts), dtype=np.int64)
             return {"n_a": none, "n_b": none, "n_groups": none, "groups": [""] * len(texts),
                     "link_ends": none, "links": none[:0], "times": none[:0]}
         sizes = np.concatenate(([0], np.cumsum(self._bytes[0].sizes[ids[0]])))
-        windows, ends = self._windows_of(ids, sizes[np.cumsum(counts[0])])
+        which, ends = self._windows_of(ids, sizes[np.cumsum(counts[0])])
         begins = np.concatenate(([0], ends[:-1]))
-        which = np.array(windows)
-        groups = np.concatenate(([0], np.cumsum(np.array(self._groups)[which])))
+        windows, groups = which.tolist(), np.concatenate(([0], np.cumsum(np.array(self._groups)[which])))
         strings, places = self._texts, np.array(self._ends)
         # The same pair in several windows of a text becomes one row with the sum of its links.
         kinds, copies = np.unique(np.repeat(np.arange(len(texts)), ends - begins) * len(self._texts) + which,
