@@ -77,9 +77,12 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and where each row's words begin (rows + 1 entries)."""
-    inside = ~_IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and where each row's words begin (rows + 1 entries).
+
+    ``outside`` says of each of the 256 bytes whether it lies between words.
+    """
+    inside = ~outside[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = np.zeros(len(data) + 1, dtype=bool)
