@@ -20,7 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from keyflow.llm.tables import small, written
+from keyflow.llm import tables
+from keyflow.llm.tables import written
 from keyflow.llm.words import lower_ascii, mix, shingle_hashes, span_hashes, text_slices, word_spans
 from keyflow.session import table_path
 
@@ -258,6 +259,8 @@ def collocations(docs: DataFrame, least: int = 10, share: int = 50, top: int = 2
     pairs = written(phrase_counts(docs, 1, least, words), "phrase-pairs")
     triples = written(phrase_counts(docs, 2, least, pairs), "phrase-triples")
 
+    # Broadcast rows take about 200 bytes each while the driver builds their table.
+    small = lambda df: tables.small(df, 200)
     count = lambda name, n: small(words).select(F.col("phrase").alias(name), F.col("n").alias(n))
     pair = lambda name, one, two, n: small(pairs).select(
         F.col("phrase").alias(name), F.col("prefix").alias(one), F.col("after").alias(two), F.col("n").alias(n))
