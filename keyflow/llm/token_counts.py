@@ -22,7 +22,10 @@ from keyflow.llm.words import span_hashes, text_slices
 from keyflow.session import scratch_path
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
-_KNOWN_CHUNKS = 1 << 20
+# Pieces whose counts a task remembers (about 100 bytes each), and pieces encoded at once.
+_KNOWN_CHUNKS = 1 << 17
+_ENCODED_AT_ONCE = 1 << 12
+_SLICE_BYTES = 1 << 18
 
 # Bytes after which a space surely begins a new pre-token: what is no white space and can't end a character that is.
 _ENDS_WORD = np.zeros(256, dtype=bool)
@@ -55,16 +58,17 @@ class TokenCounter:
 
     def _encode(self, texts: list[str]) -> list[int]:
         if isinstance(self._library, tokenizers.Tokenizer):
-            return [len(e) for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+            parts = (texts[at:at + _ENCODED_AT_ONCE] for at in range(0, len(texts), _ENCODED_AT_ONCE))
+            return [len(e) for part in parts for e in self._library.encode_batch_fast(part, add_special_tokens=False)]
         return [len(ids) for ids in self._library.encode(texts, num_threads=1)]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text; null counts as empty."""
         if not self._cuts:
-            parts = (self._encode([t or "" for t in texts[a:b].to_pylist()]) for a, b, _, _ in text_slices(texts))
+            parts = (self._encode([t or "" for t in texts[a:b].to_pylist()]) for a, b, _, _ in text_slices(texts, _SLICE_BYTES))
             return np.concatenate([np.empty(0, dtype=np.int64), *parts])
         out = [np.empty(0, dtype=np.int64)]
-        for _, _, data, offsets in text_slices(texts):
+        for _, _, data, offsets in text_slices(texts, _SLICE_BYTES):
             cut = np.zeros(len(data) + 1, dtype=bool)
             cut[1:-1] = _ENDS_WORD[data[:-1]] & ((data[1:] == 32) | (data[1:] == 10)) if len(data) else False
             cut[offsets] = True
@@ -85,9 +89,6 @@ class TokenCounter:
         return np.concatenate(out)
 
 
-_counters: dict[str, TokenCounter] = {}
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str | None = None, limit: int = 1024) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` of each document (over ``limit`` tokens).
 
@@ -105,13 +106,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str | None = None,
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if version not in _counters:
-            _counters.clear()
-            _counters[version] = TokenCounter(content.value)
+        counter = TokenCounter(content.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch["digest"], pa.array([version] * len(batch), pa.string()),
-                 pa.array(_counters[version].counts(batch["text"]), pa.int64())], ["digest", "tokenizer", "n_tokens"])
+                 pa.array(counter.counts(batch["text"]), pa.int64())], ["digest", "tokenizer", "n_tokens"])
 
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"))
