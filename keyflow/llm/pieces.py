@@ -13,6 +13,7 @@ byte by byte, as are literal ``▁``, so decoding gives back every text exactly.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -20,14 +21,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from keyflow.llm.tables import read_documents
 from keyflow.llm.words import distinct, mix, span_hashes, text_slices, window_hashes
 
-_PART_BYTES = 128
+_LONG_WORD = 128
+_SLICE_BYTES = 1 << 18
 _BYTE_WEIGHT = -16.0
-_KNOWN_EDGES = 1 << 21
+_KNOWN_EDGES = 1 << 20
 _OFTEN = 3
 
 
@@ -74,7 +77,7 @@ class Sampler:
     """Draws segmentations; keeps the lattices of words that come often."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
+        self.vocabulary = vocabulary
         self._forget()
 
     def _forget(self) -> None:
@@ -84,7 +87,7 @@ class Sampler:
 
     def _edges(self, text: np.ndarray, word_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Begin, size, piece and log weight of every piece found in the words."""
-        v, place = self._vocabulary, np.arange(len(text))
+        v, place = self.vocabulary, np.arange(len(text))
         begin, size, piece, weight = [], [], [], []
         alone = np.zeros(len(text), dtype=np.int64)
         hashes = window_hashes(text)
@@ -111,6 +114,14 @@ class Sampler:
             [bare, *begin], [np.ones(len(bare), dtype=np.int64), *size], [v.byte_ids[text[bare]], *piece],
             [np.full(len(bare), _BYTE_WEIGHT), *weight])))
 
+    def _borders(self, word: np.ndarray) -> np.ndarray:
+        """Places in a long word that no piece crosses: cut there, its parts have the same segmentations."""
+        begin, size, _, _ = self._edges(word, np.full(len(word), len(word)))
+        crossed = np.zeros(len(word) + 1, dtype=np.int64)
+        np.add.at(crossed, begin + 1, 1)
+        np.add.at(crossed, begin + size, -1)
+        return np.flatnonzero(np.cumsum(crossed)[:-1] == 0)
+
     def _lattices(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Build the lattices of new words; returns each word's first node (node k: after k + 1 bytes)."""
         sizes = ends - starts
@@ -157,12 +168,10 @@ class Sampler:
         cut[offsets[offsets < len(data)]] = True
         starts = np.flatnonzero(cut)
         sizes = np.diff(np.append(starts, len(data)))
-        if sizes.max() > _PART_BYTES:  # cut long runs without a space at character borders
-            inner = np.concatenate([np.arange(s + _PART_BYTES, s + n, _PART_BYTES)
-                                    for s, n in zip(starts[sizes > _PART_BYTES], sizes[sizes > _PART_BYTES], strict=True)])
-            for _ in range(3):
-                inner = np.where((data[np.minimum(inner, len(data) - 1)] & 0xC0) == 0x80, inner + 1, inner)
-            starts = distinct(np.concatenate((starts, inner[inner < len(data)])))
+        inner = [self._borders(data[s:s + n]) + s
+                 for s, n in zip(starts[sizes > _LONG_WORD].tolist(), sizes[sizes > _LONG_WORD].tolist(), strict=True)]
+        if inner:
+            starts = distinct(np.concatenate((starts, *inner)))
         ends = np.append(starts[1:], len(data))
         keys, first, which, copies = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True,
                                                return_counts=True)
@@ -200,7 +209,32 @@ class Sampler:
         return out[chosen], np.concatenate(([0], np.cumsum(chosen)))[offsets]
 
 
-_samplers: dict[tuple, Sampler] = {}
+_samplers: dict[str, Sampler] = {}
+
+
+def _sampler(model: bytes, sharpness: float) -> Sampler:
+    """The worker's sampler for a model; it keeps one, so that batches and tasks need not read the model again."""
+    name = f"{hashlib.sha256(model).hexdigest()} {sharpness}"
+    if name not in _samplers:
+        _samplers.clear()
+        _samplers[name] = Sampler(Vocabulary(model, sharpness))
+    return _samplers[name]
+
+
+def _read_model(spark: SparkSession, model_file: str) -> Broadcast:
+    with open(model_file, "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+def _sampled(sampler: Sampler, seeds: pa.Array, texts: pa.Array) -> pa.ListArray:
+    ids, ends, done = [np.empty(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)], 0
+    numbers = mix(seeds.to_numpy(zero_copy_only=False).view(np.uint64))
+    for first, end, data, offsets in text_slices(texts, _SLICE_BYTES):
+        found, begins = sampler.sample(data, offsets, numbers[first:end])
+        ids.append(found)
+        ends.append(begins[1:] + done)
+        done += len(found)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(ids)))
 
 
 def sampled_pieces(spark: SparkSession, model_file: str, key: Column, text: Column, seed: int = 0,
@@ -210,23 +244,11 @@ def sampled_pieces(spark: SparkSession, model_file: str, key: Column, text: Colu
     The same key, text and ``seed`` always give the same pieces; null and
     empty texts give none.
     """
-    with open(model_file, "rb") as file:
-        model = spark.sparkContext.broadcast(file.read())
+    model = _read_model(spark, model_file)
 
     @F.arrow_udf("array<int>")
     def encode(seeds: pa.Array, texts: pa.Array) -> pa.Array:
-        name = (model_file, len(model.value), sharpness)
-        if name not in _samplers:
-            _samplers.clear()
-            _samplers[name] = Sampler(Vocabulary(model.value, sharpness))
-        ids, ends, done = [np.empty(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)], 0
-        numbers = mix(seeds.to_numpy(zero_copy_only=False).view(np.uint64))
-        for first, end, data, offsets in text_slices(texts):
-            found, begins = _samplers[name].sample(data, offsets, numbers[first:end])
-            ids.append(found)
-            ends.append(begins[1:] + done)
-            done += len(found)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(ids)))
+        return _sampled(_sampler(model.value, sharpness), seeds, texts)
 
     return encode(F.xxhash64(F.lit(seed), key), text)
 
@@ -247,8 +269,7 @@ def decode_pieces(lists: pa.Array, pieces: list[bytes]) -> pa.Array:
 
 def decoded_text(spark: SparkSession, model_file: str, pieces: Column) -> Column:
     """The text that pieces stand for; null gives null."""
-    with open(model_file, "rb") as file:
-        model = spark.sparkContext.broadcast(file.read())
+    model = _read_model(spark, model_file)
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -266,9 +287,24 @@ def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 
 
 def segment_documents(docs: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
-    """``doc_id, pieces, n_pieces, lossless`` of each row; equal rows get equal pieces, null texts none."""
-    spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
-    pieces = docs.select("doc_id", text.alias("text"),
-                         sampled_pieces(spark, model_file, F.col("doc_id"), text, seed).alias("pieces"))
-    return pieces.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"),
-                         (decoded_text(spark, model_file, F.col("pieces")) == F.col("text")).alias("lossless"))
+    """``doc_id, pieces, n_pieces, lossless`` of each row; equal rows get equal pieces, null texts none.
+
+    One step samples the pieces and decodes them again to see that nothing was
+    lost. Other columns are ignored; an empty table gives an empty result.
+    """
+    model = _read_model(docs.sparkSession, model_file)
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = _sampler(model.value, 1.0)
+        for batch in batches:
+            for first, end, _, _ in text_slices(batch["text"], _SLICE_BYTES):
+                part = batch.slice(first, end - first)
+                pieces = _sampled(sampler, part["seed"], part["text"])
+                lossless = pc.equal(decode_pieces(pieces, sampler.vocabulary.bytes_of), part["text"])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pieces, pieces.value_lengths().cast(pa.int64()), lossless],
+                    ["doc_id", "pieces", "n_pieces", "lossless"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(F.lit(seed), "doc_id").alias("seed")
+                       ).mapInArrow(segment, f"doc_id {kind}, pieces array<int>, n_pieces long, lossless boolean")
