@@ -16,7 +16,6 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from keyflow.llm.characters import SYMBOLS, CharacterModel, count_characters, symbols_of
@@ -51,9 +50,9 @@ class Restorer:
     """Finds disguised words in a text and writes them out plainly."""
 
     def __init__(self, model: CharacterModel) -> None:
-        self._scores = lru_cache(1 << 18)(lambda code: float(model.scores(np.array([code], dtype=np.int32))[0]))
+        self._scores = lru_cache(1 << 16)(lambda code: float(model.scores(np.array([code], dtype=np.int32))[0]))
         self._symbol = lru_cache(1 << 12)(lambda char: int(symbols_of(char)[0]))
-        self._remembered = lru_cache(1 << 17)(self._restore)
+        self._remembered = lru_cache(1 << 15)(self._restore)
 
     def _decode(self, word: str, gaps: re.Pattern[str]) -> str:
         """The likeliest original (Viterbi; a state is the last three symbols); a gap may be a space or nothing."""
@@ -235,29 +234,20 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = 20_000, le
         if totals[0] else np.array([0.0, 0.0, -5.0])
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        restorer, out = _restorer(model), [np.empty(0)]
-        for n, rows, features in text_features(texts, restorer):
-            rows, at = found(rows, features)
-            x = _summary(rows, lexicon.value[1][at], n) @ line[:-1] + line[-1]
-            out.append(1 / (1 + np.exp(-x)))
-        return pa.array(np.concatenate(out))
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # What the restorer remembers is given up with the task, as later steps use the same Python workers.
+        restorer = Restorer(model.value)
+        for texts in columns:
+            out = [np.empty(0)]
+            for n, rows, features in text_features(texts, restorer):
+                rows, at = found(rows, features)
+                x = _summary(rows, lexicon.value[1][at], n) @ line[:-1] + line[-1]
+                out.append(1 / (1 + np.exp(-x)))
+            yield pa.array(np.concatenate(out))
 
     return score("text")
 
 
-_restorers: dict[int, Restorer] = {}
-
-
-def _restorer(model: Broadcast) -> Restorer:
-    """One restorer, with its caches, for all batches that a Python worker scores."""
-    key = id(model.value)
-    if key not in _restorers:
-        _restorers.clear()
-        _restorers[key] = Restorer(model.value)
-    return _restorers[key]
-
-
 def held_out(doc_id: Column) -> Column:
     """The quarter of documents kept for testing; a null id counts as held out."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))
