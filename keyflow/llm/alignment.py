@@ -33,7 +33,6 @@ _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # Longer texts may hold runs of white space that the faster library can't split.
 _LONG_TEXT = 1 << 19
 _KNOWN_WINDOWS = 1 << 17
-_SLICE_BYTES = 1 << 18
 # Larger groups count their tokens before linking them, so that repeated tokens need no room.
 _FEW_LINKS = 64
 
@@ -238,7 +237,7 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*given.value)
         for batch in batches:
-            for first, end, _, _ in text_slices(batch["text"], _SLICE_BYTES):
+            for first, end, _, _ in text_slices(batch["text"]):
                 found = aligner.align(batch["text"][first:end].to_pylist())
                 ends = pa.array(np.concatenate(([0], found["link_ends"])), pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, pa.array(found[name], pa.int64())) for name in ("links", "times")]

@@ -28,7 +28,6 @@ from keyflow.llm.tables import read_documents
 from keyflow.llm.words import distinct, mix, span_hashes, text_slices, window_hashes
 
 _LONG_WORD = 128
-_SLICE_BYTES = 1 << 18
 _BYTE_WEIGHT = -16.0
 _KNOWN_EDGES = 1 << 20
 _OFTEN = 3
@@ -229,7 +228,7 @@ def _read_model(spark: SparkSession, model_file: str) -> Broadcast:
 def _sampled(sampler: Sampler, seeds: pa.Array, texts: pa.Array) -> pa.ListArray:
     ids, ends, done = [np.empty(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)], 0
     numbers = mix(seeds.to_numpy(zero_copy_only=False).view(np.uint64))
-    for first, end, data, offsets in text_slices(texts, _SLICE_BYTES):
+    for first, end, data, offsets in text_slices(texts):
         found, begins = sampler.sample(data, offsets, numbers[first:end])
         ids.append(found)
         ends.append(begins[1:] + done)
@@ -297,7 +296,7 @@ def segment_documents(docs: DataFrame, model_file: str, seed: int = 0) -> DataFr
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(model.value, 1.0)
         for batch in batches:
-            for first, end, _, _ in text_slices(batch["text"], _SLICE_BYTES):
+            for first, end, _, _ in text_slices(batch["text"]):
                 part = batch.slice(first, end - first)
                 pieces = _sampled(sampler, part["seed"], part["text"])
                 lossless = pc.equal(decode_pieces(pieces, sampler.vocabulary.bytes_of), part["text"])

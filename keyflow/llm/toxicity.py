@@ -54,6 +54,11 @@ class Restorer:
         self._symbol = lru_cache(1 << 12)(lambda char: int(symbols_of(char)[0]))
         self._remembered = lru_cache(1 << 15)(self._restore)
 
+    def forget(self) -> None:
+        """Empty the caches."""
+        for cache in (self._scores, self._symbol, self._remembered):
+            cache.cache_clear()
+
     def _decode(self, word: str, gaps: re.Pattern[str]) -> str:
         """The likeliest original (Viterbi; a state is the last three symbols); a gap may be a space or nothing."""
         # Digits without any letter are most often a number.
@@ -244,6 +249,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = 20_000, le
                 x = _summary(rows, lexicon.value[1][at], n) @ line[:-1] + line[-1]
                 out.append(1 / (1 + np.exp(-x)))
             yield pa.array(np.concatenate(out))
+        restorer.forget()
 
     return score("text")
 

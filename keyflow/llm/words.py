@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 1 << 20
-_WINDOW = 1 << 20
+SLICE_BYTES = 1 << 18
+_WINDOW = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -56,8 +56,8 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[first]
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of whole texts of about ``size`` bytes.
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a text column into runs of whole texts of about ``SLICE_BYTES`` bytes.
 
     Yields first row, end row, the run's UTF-8 bytes and its row offsets into
     them; a null text counts as empty. One longer text makes a run of its own.
@@ -71,7 +71,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < len(texts):
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1)
         end = min(end, len(texts))
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
