@@ -9,7 +9,7 @@ one null. Numbers are read as text and typed with ``try_cast``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from keyflow.functions.labels import matches_label
 from keyflow.schemas import XML_ORDER_RAW
@@ -22,10 +22,20 @@ ADDRESS_ERROR = "AddressError"
 _NO_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
 # One root element named "order" with nothing but white space and a document
 # type around it. No group repeats, so long texts can't exhaust the stack.
-_ORDER_DOCUMENT = (r"(?s)^\s*+(?:<!DOCTYPE[^>]*+>\s*+)?+<order(?:[\s/][^>]*+)?+"
-                   r"(?:(?<=/)>|>.*</order\s*+>)\s*+\z")
-# Opening tags of an "order" element (a second one means a second root).
-_ORDER_TAG = r"<order[\s/>]"
+_ORDER_DOCUMENT = (r"(?s)^\s*+(?:<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\]\s*+)?+>\s*+)?+<order(?:[\s/][^>]*+)?+"
+                   r"(?:(?<=/)>|(?<!/)>.*</order\s*+>)\s*+\z")
+# Tags of "order" elements, which may also stand inside the root.
+_ORDER_TAG = r"</?order(?:[\s/][^>]*+)?+>"
+
+
+def _closes_last(doc: Column) -> Column:
+    """Whether the first "order" element ends with the last "order" tag, so that it holds all others."""
+    tags = F.regexp_extract_all(doc, F.lit(_ORDER_TAG), F.lit(0))
+    step = lambda tag: F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+    state = F.aggregate(tags, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed")),
+                        lambda s, tag: F.struct((s["depth"] + step(tag)).alias("depth"),
+                                                (s["closed"] + (s["depth"] + step(tag) <= 0).cast("int")).alias("closed")))
+    return (state["depth"] == 0) & (state["closed"] == 1)
 
 
 def parse_orders(df: DataFrame, value: str = "value") -> DataFrame:
@@ -35,8 +45,7 @@ def parse_orders(df: DataFrame, value: str = "value") -> DataFrame:
                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                       "ignoreSurroundingSpaces": "false", "rowTag": "order"})
     doc = F.regexp_replace(F.col(value), _NO_MARKUP, "")
-    shaped = (doc.rlike(_ORDER_DOCUMENT)
-              & (F.size(F.split(doc, _ORDER_TAG, -1)) == F.lit(2)))
+    shaped = doc.rlike(_ORDER_DOCUMENT) & _closes_last(doc)
     parsed = F.coalesce(F.col("_x").isNotNull() & F.col("_x._corrupt_record").isNull() & shaped,
                         F.lit(False))
     item = F.transform(F.col("_x.item"), lambda i: F.struct(
