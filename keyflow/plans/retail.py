@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from keyflow.operators import aggregates, invoices, records
 from keyflow.schemas import INVOICE_FIELDS
 from keyflow.functions.times import epoch_day, millis_to_timestamp, positive_millis
+from keyflow.session import scratch_path
+from keyflow.sources.sinks import write_grouped_by_key
 from keyflow.sources.topics import read_records, read_topic
 
 TOPIC = "pos_invoices"
@@ -94,12 +96,6 @@ FROM (SELECT *, unnest(InvoiceLineItems) AS it FROM {_DISTINCT})
 """
 
 
-def avro_invoice_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed-invoice job: the masked per-item records it delivers (loyalty
-    notifications and JSON output are produced by the streaming runner)."""
-    return flatten_line_items(spark, tables_dir)
-
-
 def filter_not(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All invoices except take-away ones (null delivery types stay)."""
     inv = read_records(spark, tables_dir, TOPIC, ["InvoiceNumber", "DeliveryType"])
@@ -129,10 +125,11 @@ FROM (SELECT *, unnest(range(1, len(InvoiceLineItems) + 1)) AS pos FROM {_DISTIN
 
 
 def repartition_by_key(spark: SparkSession, tables_dir: str, num_partitions: int = 16) -> DataFrame:
-    """Every invoice record (copies included), hash-placed so that all
-    records of one key share a partition."""
+    """Every invoice record (copies included), written so that all records of one key share a file, and read back."""
     inv = read_topic(spark, tables_dir, TOPIC, ["msg_offset", "msg_key", "InvoiceNumber"])
-    return records.repartition_by_key(inv, num_partitions)
+    path = scratch_path(spark, "invoices-by-key")
+    write_grouped_by_key(inv, path, num_partitions)
+    return spark.read.schema(inv.schema).parquet(path)
 
 
 REPARTITION_BY_KEY_SQL = "SELECT msg_offset, msg_key, InvoiceNumber FROM pos_invoices"

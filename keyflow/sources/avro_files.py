@@ -7,7 +7,9 @@ full name, which works for batch and streaming reads and writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
+
+from keyflow.schemas import POS_INVOICE
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -23,3 +25,8 @@ def read_avro(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def read_invoices(spark: SparkSession, path: str) -> DataFrame:
+    """Invoices with their ``msg_offset`` from Avro files, typed by the declared schema, whatever the order of their fields."""
+    return read_avro(spark, path, T.StructType([T.StructField("msg_offset", T.LongType()), *POS_INVOICE.fields]))

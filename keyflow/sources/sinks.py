@@ -53,3 +53,12 @@ def write_grouped_by_key(df: DataFrame, path: str, num_partitions: int, key: str
     the same output file: hash-placed into ``num_partitions`` partitions, each
     written as one file, ready for keyed work downstream."""
     df.repartition(num_partitions, F.col(key)).write.format(fmt).save(path)
+
+
+def write_by_key(df: DataFrame, path: str, key: str) -> None:
+    """Write ``df`` with a folder for each value of ``key``, which also stays a column of the files.
+
+    Rows are brought together by key first, so that a key has few files; a
+    key with very many rows is written by several tasks.
+    """
+    df.withColumn("key", F.col(key)).hint("rebalance", F.col("key")).write.partitionBy("key").parquet(path)

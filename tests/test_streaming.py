@@ -167,7 +167,7 @@ def test_avro_consumer_stream_json_outputs(spark, small, work):
     run_avro_invoice_consumer(spark, src, out, ckpt).awaitTermination()
     routed = spark.read.parquet(out)
     items = routed.where(F.col("route") == "items")
-    assert items.count() == retail.avro_invoice_consumer(spark, small).count()
+    assert items.count() == retail.flatten_line_items(spark, small).count()
     for r in items.limit(200).collect():
         doc = jsonlib.loads(r["value"])
         assert all(v is not None for v in doc.values())
