@@ -17,7 +17,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from keyflow.llm.tables import read_documents, written
+from keyflow.llm.tables import read_documents, small_batches, written
 from keyflow.llm.words import span_hashes, text_slices
 from keyflow.session import scratch_path
 
@@ -124,7 +124,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str | None = None,
               .select("digest", F.xxhash64("first.doc_id", "digest").alias("key")))
     misses = written(misses, "token-misses")
     chosen = keyed.withColumn("key", F.xxhash64("doc_id", "digest")).join(misses.select("key"), "key", "left_semi")
-    chosen.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    with small_batches(spark):
+        chosen.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
     return (rows.join(stored(), "digest")
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
