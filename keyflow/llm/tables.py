@@ -39,6 +39,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     with small_batches(df.sparkSession):
         df.write.parquet(path)
+    # Spark deletes the shuffle files of earlier steps once the driver's collector has found their plans unused.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
