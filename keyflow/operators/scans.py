@@ -65,3 +65,26 @@ def running_aggregate(df: DataFrame, keys: list[str], order_col: str, value: Col
     return (joined.withColumn(inner, fn(val).over(in_block))
                   .withColumn(out_col, _combine(agg, F.col(carry), F.col(inner)))
                   .drop(blk, val, carry, inner))
+
+
+def running_sums(df: DataFrame, keys: list[str], order_col: str, values: dict[str, Column],
+                 before: DataFrame | None = None, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Add, for each entry of ``values``, its sum over the key's rows up to and including this one.
+
+    One scan serves all sums. Nulls add nothing. ``before`` holds sums to
+    start from, one row per key with a column for each entry; keys without a
+    row start from 0. Keys must not be null.
+    """
+    blk = "_scan_block"
+    base = df.select("*", F.floor(F.col(order_col) / F.lit(block_width)).cast("long").alias(blk),
+                     *(F.coalesce(value, F.lit(0)).alias(name) for name, value in values.items()))
+    blocks = base.groupBy(*keys, blk).agg(*(F.sum(name).alias(name) for name in values))
+    if before is not None:
+        blocks = blocks.unionByName(before.select(*keys, F.lit(-1 << 62).alias(blk), *values))
+    earlier_blocks = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    carries = blocks.select(*keys, blk, *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"_carry_{name}")
+                                          for name in values))
+    in_block = Window.partitionBy(*keys, blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (base.join(carries, on=[*keys, blk])
+                .withColumns({name: F.col(f"_carry_{name}") + F.sum(name).over(in_block) for name in values})
+                .drop(blk, *(f"_carry_{name}" for name in values)))
