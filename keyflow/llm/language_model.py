@@ -6,7 +6,8 @@ ending. A unit's score is the product of its vector with the sum of the two
 context vectors, plus a constant, so one matrix product scores a batch against
 all units, and a table of sums over units for each context makes the
 probabilities sum to one. Within a shared unit a known word has its share of
-the unit's tokens; what singletons suggest is left for unknown words.
+the unit's tokens; what singletons suggest is left for unknown words
+and spread over all possible spellings.
 
 Counts cover the whole corpus: the few most frequent words go to every task,
 all others meet their counts in a join.
@@ -21,12 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from keyflow.llm.spelling import Spelling, SpellingCounts
 from keyflow.llm.tables import read_documents, written
 from keyflow.llm.words import lower_ascii, mix, span_hashes, text_slices, word_spans
 
 UNITS = 1024
 ENDINGS = 256
 FREQUENT = 1 << 16
+SPELLING_STEPS = 1 << 18
 _OWN = UNITS - ENDINGS
 _END = 0
 
@@ -84,8 +87,8 @@ class Parameters:
         return out
 
 
-def _sequences(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each run of texts: first row, word hashes, endings, and where each row's words begin."""
+def _sequences(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, ...]]]:
+    """For each run of texts: first row, word hashes, endings, where each row's words begin, and bytes with the words' spans."""
     for first_row, _, data, offsets in text_slices(texts):
         data = lower_ascii(data)
         starts, ends, first = word_spans(data, offsets)
@@ -93,7 +96,7 @@ def _sequences(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
         for back in range(1, 4):
             at = ends - back
             tail = tail * np.uint64(257) + np.where(at >= starts, data[at], 0).astype(np.uint64)
-        yield first_row, span_hashes(data, starts, ends), (mix(tail) % np.uint64(ENDINGS)).astype(np.int64), first
+        yield first_row, span_hashes(data, starts, ends), (mix(tail) % np.uint64(ENDINGS)).astype(np.int64), first, (data, starts, ends)
 
 
 def _contexts(units: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -113,7 +116,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, keys, endings, _ in _sequences(batch["text"]):
+            for _, keys, endings, *_ in _sequences(batch["text"]):
                 words, at, n = np.unique(keys, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(endings[at].astype(np.int16)),
                                                   pa.array(n)], ["word", "ending", "n"])
@@ -145,6 +148,26 @@ def frequent_words(counts: DataFrame, texts: int) -> Words:
     return Words(keys[order], n[order], units[order], texts, total + texts, kinds, unit_counts, unknown)
 
 
+def learn_spelling(docs: DataFrame, words: Words) -> Spelling:
+    """How rare words are spelled: those that aren't frequent or that came once.
+
+    All texts are counted; the model keeps the ``SPELLING_STEPS`` most frequent steps.
+    """
+    given = docs.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = SpellingCounts()
+        for batch in batches:
+            for _, keys, endings, _, (data, starts, ends) in _sequences(batch["text"]):
+                rare = given.value.units_of(keys, endings)[1] <= 1
+                yield from counts.add(data, starts[rare], ends[rare], endings[rare])
+        yield from counts.rest()
+
+    steps = (docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+             .orderBy(F.desc("n"), "code").limit(SPELLING_STEPS).toArrow())
+    return Spelling(steps["code"].to_numpy(), steps["n"].to_numpy())
+
+
 class Trainer:
     """Ascends the noise-contrastive likelihood; a row's steps shrink with the sum of its squared gradients."""
 
@@ -186,7 +209,7 @@ def train(docs: DataFrame, words: Words, batch: int = 4096, noise: int = 64, rat
         trainer, random, seen = Trainer(start, np.log(share).astype(np.float32), rate), None, 0
         running = np.cumsum(share)
         for rows in batches:
-            for _, keys, endings, first in _sequences(rows["text"]):
+            for _, keys, endings, first, _ in _sequences(rows["text"]):
                 random = random or np.random.default_rng(int(keys[0]) if len(keys) else 0)
                 tokens, near, far, _ = _contexts(given.value.units_of(keys, endings)[0], first)
                 for at in range(0, len(tokens), batch):
@@ -218,7 +241,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score,
     score``: both scores are log10 probabilities of the whole text with its
-    end, ``base_score`` under add-one word frequencies. Null texts count as
+    end, ``base_score`` under add-one word frequencies. ``score`` varies a little
+    with how rows fall into partitions, because each task trains its own copy. Null texts count as
     empty; a null ``held_out`` as false; rows equal in id and text are
     reported once. An empty table gives an empty result.
     """
@@ -229,17 +253,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = written(count_words(learnt), "word-counts")
     words = frequent_words(counts, learnt.count())
     model = train(learnt, words)
-    given = spark.sparkContext.broadcast((words, model, model.sums()))
+    given = spark.sparkContext.broadcast((words, model, model.sums(), learn_spelling(learnt, words)))
     space = np.log10(words.tokens + words.kinds + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, p, sums = given.value
+        known, p, sums, spelling = given.value
         with np.errstate(divide="ignore"):
             shared = np.log10((1 - known.unknown) / np.maximum(known.unit_counts[_OWN:], 1))
             missed = np.log10(known.unknown) - np.where(known.unknown < 1, shared, 0)
         shared[known.unknown == 1] = 0
         for batch in batches:
-            for at, keys, endings, first in _sequences(batch["text"]):
+            for at, keys, endings, first, spans in _sequences(batch["text"]):
                 units, n = known.units_of(keys, endings)
                 tokens, near, far, begins = _contexts(units, first)
                 context = p.near[near] + p.far[far]
@@ -256,7 +280,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 ids = batch.select(["doc_id", "key"]).take(pa.array(rows))
                 # A text's sums travel under the text's own key, so they spread like the words do.
                 word = np.concatenate((ids["key"].to_numpy()[:len(summary)], keys[rare].view(np.int64)))
-                miss = np.concatenate((np.zeros(len(summary)), missed[endings[rare]]))
+                data, starts, ends = spans
+                spelled = missed[endings[rare]] + spelling.log10(data, starts[rare], ends[rare], endings[rare])
+                miss = np.concatenate((np.zeros(len(summary)), spelled))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.minimum(np.arange(len(rows) + 1), len(summary)).astype(np.int32) * 4),
                     pa.array(summary.ravel()))
