@@ -86,3 +86,20 @@ def xml_order_router(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order routed to exactly one output: india, abroad or error."""
     o = parsed_orders(spark, tables_dir)
     return o.select("msg_offset", "route", "out_key", "orderTag")
+
+
+def order_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and amount per ship-to country (ignoring case) and item title, over valid orders.
+
+    An order that is sent again counts once, as it first came. Orders without
+    an id and items without title, quantity or price are left out.
+    """
+    valid = parsed_orders(spark, tables_dir).where((F.col("orderTag") == xml_feed.VALID_ORDER) & F.col("orderId").isNotNull())
+    first = valid.groupBy("orderId").agg(
+        F.min_by(F.struct(F.lower("shipTo.country").alias("country"), "item"), "msg_offset").alias("first"))
+    items = (first.select("orderId", "first.country", F.inline("first.item"))
+             .where(F.col("title").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull()))
+    per_order = items.groupBy("country", "title", "orderId").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("price").cast("double")).alias("amount"))
+    return per_order.groupBy("country", "title").agg(
+        F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("amount").alias("amount"))

@@ -263,3 +263,21 @@ def test_xml_order_ingest_fields(spark, tables_dir):
     assert got.keys() == expected.keys()
     bad = {k: (got[k], expected[k]) for k in got if got[k] != expected[k]}
     assert not bad, list(bad.items())[:3]
+
+
+def test_order_sales_by_country(spark, tables_dir):
+    orders = {}
+    for r in sorted(rows(tables_dir, "xml_order_feed"), key=lambda r: r["msg_offset"]):
+        tag, oid, _ = _xml_expected(r["value"])
+        if tag == "ValidOrder" and oid is not None:
+            orders.setdefault(oid, _xml_fields(r["value"]))
+    expected = defaultdict(lambda: [set(), 0, 0.0])
+    for oid, (_, _, _, ship, items) in orders.items():
+        for title, _, quantity, price in items or []:
+            if None not in (title, quantity, price):
+                group = expected[ship[-1].lower(), title]
+                group[0].add(oid)
+                group[1] += quantity
+                group[2] += quantity * float(price)
+    got = {(r.country, r.title): (r.orders, r.units, r.amount) for r in feeds.order_sales_by_country(spark, tables_dir).collect()}
+    assert got == {key: (len(ids), units, pytest.approx(amount)) for key, (ids, units, amount) in expected.items()} and got
