@@ -71,6 +71,22 @@ def test_components_equal_all_pairs(docs, empty):
     assert shingle_join.without_near_copies(docs).columns == docs.columns
 
 
+def test_shared_lines_alone_make_no_candidates(spark):
+    # Made-up texts: 80 with the same lines in the middle, and 300 copies of another, each with one word changed.
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("aeioubdklmnrst", k=9))
+    lines, copied = [word() for _ in range(30)], [word() for _ in range(200)]
+    texts = [" ".join([*(word() for _ in range(20 + i % 9)), *lines, *(word() for _ in range(20))]) for i in range(80)]
+    texts += [" ".join([*copied[:at % 200], word(), *copied[at % 200 + 1:]]) for at in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = {r.set_id: r.doc_id for r in shingle_join.document_sets(docs, 4).collect()}
+    common = spark.sparkContext.broadcast(shingle_join.common_grams(docs, 4, len(texts)))
+    found = shingle_join.candidate_pairs(shingle_join.document_signatures(docs, 4, 85, common), 85).collect()
+    assert found and all(sets[r.a] >= 80 and sets[r.b] >= 80 for r in found) and len(found) < 300 * 299 // 4
+    got = {r.doc_id: r.component_id for r in shingle_join.jaccard_components(docs, 4, 85).collect()}
+    assert got == {i: min(i, 80) for i in range(380)}
+
+
 @pytest.mark.parametrize("at_once", [7, 1 << 20])
 def test_links_join_into_components(spark, monkeypatch, at_once):
     monkeypatch.setattr(shingle_join, "LINKS_AT_ONCE", at_once)
