@@ -89,7 +89,7 @@ def count_characters(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
+def discounts(counts: np.ndarray) -> np.ndarray:
     """Discounts for counts of 0, 1, 2 and 3 or more; halves where the corpus is too small to tell."""
     n = [int((counts == i).sum()) for i in range(1, 5)]
     if min(n) == 0:
@@ -100,7 +100,7 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
 
 def _smooth(counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Interpolated probabilities (contexts x symbols) and each context's weight of the lower order."""
-    taken = _discounts(counts)[np.minimum(counts, 3)]
+    taken = discounts(counts)[np.minimum(counts, 3)]
     total = counts.sum(axis=1, keepdims=True)
     rest = np.where(total > 0, taken.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
     lower = np.tile(lower, (len(counts) // len(lower), 1))
