@@ -10,6 +10,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,12 @@ class TokenCounter:
         return np.concatenate(out)
 
 
+@lru_cache(maxsize=1)
+def token_counter(content: bytes) -> TokenCounter:
+    """The process's counter for a tokenizer file: the library keeps about 35 MB of each one that is made."""
+    return TokenCounter(content)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str | None = None, limit: int = 1024) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` of each document (over ``limit`` tokens).
 
@@ -105,7 +112,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str | None = None,
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(content.value)
+        counter = token_counter(content.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch["digest"], pa.array([version] * len(batch), pa.string()),

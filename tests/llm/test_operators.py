@@ -284,3 +284,12 @@ def test_url_rules(spark):
     rows = [(i, u, "clash") for i, u in enumerate([*urls, *urls])]
     got = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string, rule string"), rules).collect()
     assert {(r.page_id, r.rule) for r in got} == {(i, urls[u]) for i, u, _ in rows} and len(got) == len(rows)
+
+
+def test_token_counter_is_kept_between_tasks():
+    with open(os.path.join(os.path.dirname(PIECES), "byte_bpe_50k.json"), "rb") as file:
+        content = file.read()
+    counter = token_counts.token_counter(content)
+    assert token_counts.token_counter(bytes(bytearray(content))) is counter
+    with open(PIECES, "rb") as file:
+        assert token_counts.token_counter(file.read()) is not counter
