@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from keyflow.llm.tables import small_batches
 from keyflow.llm.words import text_slices
 
 SYMBOLS = 40
@@ -83,7 +84,8 @@ def count_characters(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["code", "n"])
 
     sums = docs.select("text").mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    table = sums.toArrow()
+    with small_batches(docs.sparkSession):
+        table = sums.toArrow()
     counts = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
     counts[table["code"].to_numpy()] = table["n"].to_numpy()
     return counts

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from keyflow.llm.characters import discounts
+from keyflow.llm.tables import small_batches
 from keyflow.llm.words import lower_ascii, text_slices
 
 ORDER = 5
@@ -80,7 +81,8 @@ def count_letters(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
 
     sums = docs.select("text", "language").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    table = sums.toArrow()
+    with small_batches(docs.sparkSession):
+        table = sums.toArrow()
     return _summed(table["gram"].to_numpy(), table["n"].to_numpy())
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from keyflow.llm.characters import SYMBOLS, CharacterModel, count_characters, symbols_of
-from keyflow.llm.tables import read_documents, written
+from keyflow.llm.tables import read_documents, small_batches, written
 from keyflow.llm.words import mix, span_hashes, text_slices
 from keyflow.session import table_path
 
@@ -198,13 +198,16 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = 20_000, le
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(kinds.view(np.int64)), pa.array(hits), pa.array(np.bincount(which) - hits)],
                     ["key", "toxic", "clean"])
+        restorer.forget()
 
     totals = chosen.selectExpr("count_if(toxic > 0)", "count_if(toxic <= 0)").first()
     lift = (F.col("toxic") / (F.col("clean") + 0.3)) * (totals[1] + 0.3) / (totals[0] + 0.3)
-    table = (chosen.mapInArrow(count, "key long, toxic long, clean long").groupBy("key")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where((F.col("toxic") >= least) & (lift > 2))
-             .orderBy((F.col("toxic") * F.log(lift)).desc(), "key").limit(size).toArrow().sort_by("key"))
+    telling = (chosen.mapInArrow(count, "key long, toxic long, clean long").groupBy("key")
+               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+               .where((F.col("toxic") >= least) & (lift > 2))
+               .orderBy((F.col("toxic") * F.log(lift)).desc(), "key").limit(size))
+    with small_batches(spark):
+        table = telling.toArrow().sort_by("key")
     keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     keys, hits, misses = keys[order], table["toxic"].to_numpy()[order], table["clean"].to_numpy()[order]
@@ -233,8 +236,10 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, sample: int = 20_000, le
                 x = _summary(rows, lexicon.value[2][own[rows], at], n)
                 done += n
                 yield pa.RecordBatch.from_arrays([*map(pa.array, x.T), pa.array(own)], ["strongest", "total", "toxic"])
+        restorer.forget()
 
-    fitted = chosen.mapInArrow(summarise, "strongest double, total double, toxic long").toArrow().to_pandas()
+    with small_batches(spark):
+        fitted = chosen.mapInArrow(summarise, "strongest double, total double, toxic long").toArrow().to_pandas()
     line = _logistic(fitted[["strongest", "total"]].to_numpy(), fitted["toxic"].to_numpy()) \
         if totals[0] else np.array([0.0, 0.0, -5.0])
 
