@@ -23,8 +23,8 @@ from keyflow.llm.words import span_hashes, text_slices
 from keyflow.session import scratch_path
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
-# Pieces whose counts a task remembers (about 100 bytes each), and pieces encoded at once.
-_KNOWN_CHUNKS = 1 << 17
+# Pieces whose counts a process remembers (about 100 bytes each), and pieces encoded at once.
+_KNOWN_CHUNKS = 1 << 19
 _ENCODED_AT_ONCE = 1 << 12
 
 # Bytes after which a space surely begins a new pre-token: what is no white space and can't end a character that is.
@@ -92,6 +92,8 @@ class TokenCounter:
 @lru_cache(maxsize=1)
 def token_counter(content: bytes) -> TokenCounter:
     """The process's counter for a tokenizer file: the library keeps about 35 MB of each one that is made."""
+    # Spark keeps all cores busy, so threads of the library would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenCounter(content)
 
 
