@@ -98,14 +98,14 @@ def with_quality(docs: DataFrame, keep_row: Column, spread: float = 4.0) -> Data
 
     measured = docs.select(keep_row.alias("row"), language.alias("language"),
                            quality("text", language_number(language)).alias("quality"))
-    value = F.col("quality.log_perplexity")
-    bands = (measured.where(~base_failed(F.col("quality"))).groupBy("language")
-             .agg(F.percentile_approx(value, F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000).alias("q")))
+    value, failed = F.col("quality.log_perplexity"), base_failed(F.col("quality"))
+    # A filter on the counts would be moved below the measuring and measure every text once more, in a second Python worker.
+    bands = measured.groupBy("language").agg(
+        F.percentile_approx(F.when(~failed, value), F.array(*map(F.lit, (0.25, 0.5, 0.75))), 1000).alias("q"))
     low, middle, high = (F.col("q")[i] for i in range(3))
     bands = bands.select("language", (middle - spread * (middle - low) - 0.02).alias("low"),
                          (middle + spread * (high - middle) + 0.02).alias("high"))
     bands = small(written(bands, "perplexity-bands"))
-    failed = base_failed(F.col("quality"))
     return (measured.join(bands, "language", "left")
             .select("row", F.col("quality").withField("base_failed", failed)
                     .withField("kept", ~failed & F.coalesce(value.between(F.col("low"), F.col("high")), F.lit(True))).alias("quality")))
