@@ -31,6 +31,8 @@ _MOST_BITS = 1 << 28
 # A prefix with more than this part of all entries is split by what follows it.
 _HOT_SHARE = 1000
 _SPLITS = 64
+# Stripes travel in this many packets (a power of two), as a row for each would take several times the room of its entries.
+_PACKET_BITS = 13
 _RANKED_AT_ONCE = 1 << 17
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
@@ -95,6 +97,32 @@ class Entries:
         return out
 
 
+def packed(part: np.ndarray, prefix: np.ndarray, after: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    """One row for each packet of stripes: their prefixes and lengths, and the entries of all of them.
+
+    The first bits of ``part`` (a hash) name the packet of an entry.
+    """
+    packet = part >> np.uint64(64 - _PACKET_BITS)
+    order = np.lexsort((prefix, packet))
+    packet, prefix, after, count = (x[order] for x in (packet, prefix, after, count))
+    first = _openings(packet, prefix)
+    opens = _openings(packet[first])
+    stripes = pa.array(np.append(opens, len(first)), pa.int32())
+    entries = pa.array(np.append(first[opens], len(packet)), pa.int32())
+    lengths = np.diff(np.append(first, len(packet))).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(packet[first[opens]].view(np.int64)),
+         pa.ListArray.from_arrays(stripes, pa.array(prefix[first].view(np.int64))), pa.ListArray.from_arrays(stripes, pa.array(lengths)),
+         pa.ListArray.from_arrays(entries, pa.array(after.view(np.int64))),
+         pa.ListArray.from_arrays(entries, pa.array(count.view(np.int64)))], ["packet", "prefix", "length", "after", "n"])
+
+
+def unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Prefix, what follows, and count of all entries in a batch of packets."""
+    prefix, length, after, count = (batch[name].flatten().to_numpy() for name in ("prefix", "length", "after", "n"))
+    return [x.view(np.uint64) for x in (np.repeat(prefix, length), after, count)]
+
+
 def text_words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, tuple]]:
     """For each run of texts: word hashes, whether the next word is in the same piece, language hashes, and the spans.
 
@@ -128,18 +156,11 @@ def phrase_counts(docs: DataFrame, level: int, least: int, known: DataFrame | No
     given = spark.sparkContext.broadcast((bitmap, np.sort(hot.view(np.uint64))))
 
     def stripes(entries: Entries) -> pa.RecordBatch:
-        """One row for each stripe; those of hot prefixes are split by what follows."""
+        """Packets of stripes; those of hot prefixes are split by what follows."""
         prefix, after, count = entries.take()
         split = np.isin(prefix, given.value[1]) if level else np.ones(len(prefix), dtype=bool)
         part = np.where(split, mix(prefix + mix(after) % np.uint64(_SPLITS) + np.uint64(1)), prefix)
-        order = np.lexsort((prefix, part))
-        part, prefix, after, count = (x[order] for x in (part, prefix, after, count))
-        first = _openings(part, prefix)
-        ends = pa.array(np.append(first, len(part)), pa.int32())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(part[first].view(np.int64)), pa.array(prefix[first].view(np.int64)),
-             pa.ListArray.from_arrays(ends, pa.array(after.view(np.int64))),
-             pa.ListArray.from_arrays(ends, pa.array(count.view(np.int64)))], ["part", "prefix", "after", "n"])
+        return packed(part, prefix, after, count)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = Entries()
@@ -163,7 +184,7 @@ def phrase_counts(docs: DataFrame, level: int, least: int, known: DataFrame | No
         yield stripes(entries)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Merge stripes, which come in the order of their parts."""
+        """Merge stripes, which come in the order of their packets."""
         entries, last = Entries(), None
 
         def finished() -> pa.RecordBatch:
@@ -180,25 +201,24 @@ def phrase_counts(docs: DataFrame, level: int, least: int, known: DataFrame | No
                                               ["prefix", "after", "phrase", "n"])
 
         for batch in batches:
-            part = batch["part"].to_numpy()
-            sizes = batch["n"].value_lengths().to_numpy()
-            columns = [np.repeat(batch["prefix"].to_numpy(), sizes), *(batch[c].flatten().to_numpy() for c in ("after", "n"))]
-            columns = [c.view(np.uint64) for c in columns]
-            # What was read before the last part of this batch is complete.
-            open_row = int(np.searchsorted(part, part[-1])) if len(part) else 0
+            packet = batch["packet"].to_numpy()
+            sizes, columns = batch["n"].value_lengths().to_numpy(), unpacked(batch)
+            # What was read before the last packet of this batch is complete.
+            open_row = int(np.searchsorted(packet, packet[-1])) if len(packet) else 0
             cut = int(sizes[:open_row].sum())
-            if len(part) and (part[0] != last or open_row) and len(entries) + cut > _HELD_ENTRIES:
+            if len(packet) and (packet[0] != last or open_row) and len(entries) + cut > _HELD_ENTRIES:
                 entries.add(*(c[:cut] for c in columns))
                 yield finished()
                 columns = [c[cut:] for c in columns]
             entries.add(*columns)
             if len(entries) > 2 * _HELD_ENTRIES:
                 entries.merge()
-            last = part[-1] if len(part) else last
+            last = packet[-1] if len(packet) else last
         yield finished()
 
-    parts = docs.select("text", "language").mapInArrow(count, "part long, prefix long, after array<long>, n array<long>")
-    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(
+    parts = docs.select("text", "language").mapInArrow(
+        count, "packet long, prefix array<long>, length array<int>, after array<long>, n array<long>")
+    return parts.repartition("packet").sortWithinPartitions("packet").mapInArrow(
         merge, "prefix long, after long, phrase long, n long")
 
 

@@ -7,6 +7,7 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +68,17 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, l, r = 99_999_999_999_989, 99_999_999_999_999, 99_999_999_999_997
     row = spark.createDataFrame([(a, l, r)], "a long, l long, r long").select(F.expr(collocations._scored("l", "r")).alias("s"))
     assert row.first().s == 10**6 * a * a // (l * r)
+
+
+def test_stripes_are_sent_in_little_room():
+    """Most stripes have one entry, so a row for each would take four times as much as the entries' hashes."""
+    draw = np.random.default_rng(3)
+    prefix, after = draw.integers(0, 1 << 63, (2, 400_000), dtype=np.uint64) * np.uint64(2)
+    prefix[1::4] = prefix[::4]
+    count = draw.integers(1, 9, len(prefix), dtype=np.uint64)
+    batch = collocations.packed(prefix, prefix, after, count)
+    assert batch.num_rows <= 1 << 13 and batch.nbytes < 30 * len(prefix)
+    got = collocations.unpacked(batch)
+    assert sorted(zip(*(x.tolist() for x in got), strict=True)) == sorted(zip(prefix.tolist(), after.tolist(), count.tolist(), strict=True))
+    half = collocations.unpacked(batch.slice(batch.num_rows // 2))
+    assert all((a[-len(b):] == b).all() for a, b in zip(got, half, strict=True))
