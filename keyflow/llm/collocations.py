Collocations: count triples only where they can rank (op13_collocations)

Symptom: shuffled data grew faster than the documents, 228 MB on 0.10 GB but 1548 MB on 0.51 GB (power 1.19).
Evidence: by stage, triples went from 37 to 362 MB and texts of words from 9 to 85 MB, since more phrases pass a fixed minimum count; the joins that score them no longer fit a broadcast and shuffled another 139 MB.
Fix: score the pairs first and use the score of the pair at twice the last place as a floor; count triples only if they can reach it or can replace a pair that does, and look up words only for phrases above it. A language with too few phrases above its floor is counted again without one, so results are unchanged.
Effect: at 0.6 GB of input CPU 675 -> 590 s, shuffle 1.54 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.60 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 138 -> 198 MB; at 6 GB of input CPU 5301 -> 3562 s, shuffle 21.11 -> 10.59 GB, spill 0.00 -> 0.00 GB, read 25.96 -> 25.28 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 1108 -> 143 MB; with hot keys, at 0.6 GB of input CPU 321 -> 339 s, shuffle 0.37 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.78 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 88 -> 99 MB.

@@ -10,6 +10,12 @@ it (the largest entry of a stripe).
 A phrase is never more frequent than its parts. Each level therefore counts
 only what the level before found often enough. A bitmap tells the tasks what
 that was; what it lets through by chance is dropped with the rare phrases.
+
+Only the best phrases of a language are wanted, and the scores of all pairs are
+known before triples are counted. The score of a pair well below the last place
+serves as the language's *floor*: triples are counted only where they can reach
+it or can stand for a pair that does. Phrases from the floor upwards are then
+exact. Should they be too few, their language is counted again without a floor.
 """
 
 from __future__ import annotations
@@ -42,21 +48,26 @@ _OUTSIDE[[0x20, 0x09]] = True
 
 
 class Bitmap:
-    """A set of 64-bit hashes that may hold a few more than it was given."""
+    """A set of 64-bit hashes that may hold a few more than it was given; two bits, from different parts of a hash, stand for it."""
+
+    _SHIFTS = (0, 32)
 
     def __init__(self, ids: DataFrame, name: str) -> None:
-        size = 1 << 16
+        size = 1 << 20
         while size < min(16 * ids.count(), _MOST_BITS):
             size *= 2
-        bit = F.col(name).bitwiseAND(F.lit(size - 1))
-        words = (ids.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast({name} & 63 as int))").alias("bit"))
+        bits = ids.select(F.explode(F.array(*[F.shiftright(name, by).bitwiseAND(F.lit(size - 1)) for by in self._SHIFTS])).alias("bit"))
+        words = (bits.select(F.shiftright("bit", 6).alias("word"), F.expr("shiftleft(1L, cast(bit & 63 as int))").alias("bit"))
                  .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
         self._bits = np.zeros(size // 64, dtype=np.uint64)
         self._bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
 
     def has(self, ids: np.ndarray) -> np.ndarray:
-        bit = ids & np.uint64(len(self._bits) * 64 - 1)
-        return (self._bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+        found = np.uint64(1)
+        for by in self._SHIFTS:
+            bit = ids >> np.uint64(by) & np.uint64(len(self._bits) * 64 - 1)
+            found = found & self._bits[bit >> np.uint64(6)] >> (bit & np.uint64(63))
+        return found == 1
 
 
 def _pair(prefix: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -140,20 +151,23 @@ def text_words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield mix(span_hashes(data, starts, ends) + language), follows, language, (data, starts, ends)
 
 
-def phrase_counts(docs: DataFrame, level: int, least: int, known: DataFrame | None = None) -> DataFrame:
+def phrase_counts(docs: DataFrame, level: int, least: int, opens: DataFrame | None = None, closes: DataFrame | None = None,
+                  either: DataFrame | None = None) -> DataFrame:
     """``prefix``, ``after``, ``phrase`` (hashes) and ``n`` of phrases with ``level`` + 1 words that occur ``least`` times.
 
-    ``docs`` has ``text`` and ``language`` (a hash). ``known`` has the phrases
-    of the level before. Level 0 has the language for prefix and adds a row for
-    each part of its total, in which ``after`` is 0.
+    ``docs`` has ``text`` and ``language`` (a hash). A phrase is counted if it
+    begins with one of ``opens`` and ends with one of ``closes`` (if left out,
+    the same), which are phrases of the level before, or if it begins or ends
+    with one of ``either``. Level 0 has the language for prefix and adds a row
+    for each part of its total, in which ``after`` is 0.
     """
     spark = docs.sparkSession
-    bitmap, hot = None, np.empty(0, dtype=np.int64)
-    if known is not None:
-        bitmap = Bitmap(known, "phrase")
-        limit = (known.agg(F.sum("n")).first()[0] or 0) // _HOT_SHARE
-        hot = known.where(F.col("n") > limit).select("phrase").toArrow()["phrase"].to_numpy()
-    given = spark.sparkContext.broadcast((bitmap, np.sort(hot.view(np.uint64))))
+    bitmaps, hot = [], np.empty(0, dtype=np.int64)
+    if opens is not None:
+        bitmaps = [Bitmap(known, "phrase") for known in (opens, closes, either) if known is not None]
+        limit = (opens.agg(F.sum("n")).first()[0] or 0) // _HOT_SHARE
+        hot = opens.where(F.col("n") > limit).select("phrase").toArrow()["phrase"].to_numpy()
+    given = spark.sparkContext.broadcast((bitmaps, np.sort(hot.view(np.uint64))))
 
     def stripes(entries: Entries) -> pa.RecordBatch:
         """Packets of stripes; those of hot prefixes are split by what follows."""
@@ -170,10 +184,13 @@ def phrase_counts(docs: DataFrame, level: int, least: int, known: DataFrame | No
                     prefix, after = language, words
                 else:
                     units = words if level == 1 else np.append(shingle_hashes(words, level), words[:level - 1])
-                    often = given.value[0].has(units)
+                    has = [bitmap.has(units) for bitmap in given.value[0]]
+                    counted = has[0][:-1] & has[min(1, len(has) - 1)][1:]
+                    if len(has) == 3:
+                        counted |= has[2][:-1] | has[2][1:]
                     if level == 2:
-                        often &= follows
-                    at = np.flatnonzero(often[:-1] & often[1:] & follows[:-1])
+                        counted &= follows[1:]
+                    at = np.flatnonzero(counted & follows[:-1])
                     prefix, after = units[at], units[at + 1]
                 entries.add(prefix, after, np.ones(len(prefix), dtype=np.uint64))
                 if len(entries) > _HELD_ENTRIES:
@@ -231,9 +248,10 @@ def word_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             languages = dict(zip(batch["language"].to_pylist(), batch["lang"].to_pylist(), strict=True))
             for words, _, language, (data, starts, ends) in text_words(batch):
-                ids, at = np.unique(words, return_index=True)
-                new = given.value.has(ids) & ~np.isin(ids, seen, assume_unique=True)
-                ids, at = ids[new], at[new]
+                at = np.flatnonzero(given.value.has(words))
+                ids, first = np.unique(words[at], return_index=True)
+                new = ~np.isin(ids, seen, assume_unique=True)
+                ids, at = ids[new], at[first[new]]
                 seen, raw = np.concatenate((seen if len(seen) < _HELD_ENTRIES else seen[:0], ids)), data.tobytes()
                 texts = [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
@@ -259,6 +277,41 @@ def best_per_language(phrases: DataFrame, top: int) -> DataFrame:
     return first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
 
 
+def floors_at(pairs: DataFrame, place: int) -> DataFrame:
+    """``language`` and ``floor``, the score of the pair at that place; languages with fewer pairs are left out."""
+    parts = 1 + pairs.count() // _RANKED_AT_ONCE
+    ranked = pairs.select("language", "score", F.pmod("phrase", F.lit(parts)).alias("part"))
+    for keys in (["language", "part"], ["language"]):
+        best = Window.partitionBy(*keys).orderBy(F.desc("score"))
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= place)
+    return ranked.where(F.col("rank") == place).select("language", F.col("score").alias("floor"))
+
+
+def scored_phrases(docs: DataFrame, pairs: DataFrame, floors: DataFrame, least: int, share: int) -> DataFrame:
+    """Pairs and triples with their scores; in a language with a floor, those that reach it."""
+    pairs = pairs.join(F.broadcast(floors), "language", "left")
+    reaches = "floor is null or score >= floor"
+    # A triple's score is at most its count, hence a pair's, over that of its first or last word. One less, as doubles are rounded.
+    able = lambda word: pairs.where(f"floor is null or 1000000D * a / {word} >= floor - 1").withColumnRenamed("a", "n")
+    triples = written(phrase_counts(docs, 2, least, able("l"), able("r"), pairs.where("score >= floor")), "phrase-triples")
+
+    # Broadcast rows take about 200 bytes each while the driver builds their table.
+    small = lambda df: tables.small(df, 200)
+    around = triples.select(F.explode(F.array("prefix", "after")).alias("phrase"), F.col("n").alias("longest"))
+    around = small(written(around.groupBy("phrase").agg(F.max("longest").alias("longest")), "phrase-parts"))
+    two = pairs.where(reaches).join(around, "phrase", "left").where(f"longest is null or 100 * longest < {share} * a")
+    parts = small(written(pairs.join(around, "phrase"), "counted-parts"))
+    three = (triples.select(F.col("prefix").alias("first"), F.col("after").alias("last"), F.col("n").alias("a"))
+             .join(parts.select(F.col("phrase").alias("first"), "language", "floor", "one", "two", F.col("a").alias("n12"), F.col("l").alias("n1")),
+                   "first")
+             .join(parts.select(F.col("phrase").alias("last"), F.col("two").alias("three"), F.col("a").alias("n23"), F.col("r").alias("n3")), "last")
+             .select("*", F.expr(_scored("n1", "n23")).alias("early"), F.expr(_scored("n12", "n3")).alias("late"))
+             .select("*", F.expr("if(early <= late, n1, n12)").alias("l"), F.expr("if(early <= late, n23, n3)").alias("r"),
+                     F.least("early", "late").alias("score")).where(reaches))
+    columns = ["language", "floor", "one", "two", "three", "a", "l", "r", "score"]
+    return two.withColumn("three", F.lit(None).cast("long")).select(*columns).unionByName(three.select(*columns))
+
+
 def collocations(docs: DataFrame, least: int = 10, share: int = 50, top: int = 2000) -> DataFrame:
     """Phrases of two and three words that occur ``least`` times, best first.
 
@@ -276,26 +329,23 @@ def collocations(docs: DataFrame, least: int = 10, share: int = 50, top: int = 2
     level = written(phrase_counts(docs, 0, least), "phrase-words")
     totals = level.where("after = 0").groupBy("prefix").agg(F.sum("n").alias("n")).withColumnRenamed("prefix", "language")
     words = level.where("after != 0").select("prefix", "phrase", "n")
-    pairs = written(phrase_counts(docs, 1, least, words), "phrase-pairs")
-    triples = written(phrase_counts(docs, 2, least, pairs), "phrase-triples")
 
     # Broadcast rows take about 200 bytes each while the driver builds their table.
     small = lambda df: tables.small(df, 200)
-    count = lambda name, n: small(words).select(F.col("phrase").alias(name), F.col("n").alias(n))
-    pair = lambda name, one, two, n: small(pairs).select(
-        F.col("phrase").alias(name), F.col("prefix").alias(one), F.col("after").alias(two), F.col("n").alias(n))
-    around = triples.select(F.explode(F.array("prefix", "after")).alias("phrase"), F.col("n").alias("longest"))
-    around = around.groupBy("phrase").agg(F.max("longest").alias("longest"))
-    two = (pairs.join(around, "phrase", "left").where(f"longest is null or 100 * longest < {share} * n")
-           .select(F.col("prefix").alias("one"), F.col("after").alias("two"), F.lit(None).cast("long").alias("three"), F.col("n").alias("a"))
-           .join(count("one", "l"), "one").join(count("two", "r"), "two").withColumn("score", F.expr(_scored("l", "r"))))
-    three = (triples.select(F.col("prefix").alias("first"), F.col("after").alias("last"), F.col("n").alias("a"))
-             .join(pair("first", "one", "two", "n12"), "first").join(pair("last", "same", "three", "n23"), "last")
-             .join(count("one", "n1"), "one").join(count("three", "n3"), "three")
-             .select("*", F.expr(_scored("n1", "n23")).alias("early"), F.expr(_scored("n12", "n3")).alias("late"))
-             .select("two", "one", "three", "a", F.expr("if(early <= late, n1, n12)").alias("l"),
-                     F.expr("if(early <= late, n23, n3)").alias("r"), F.least("early", "late").alias("score")))
-    found = written(two.unionByName(three), "phrases")
+    first = small(words).select(F.col("phrase").alias("one"), F.col("prefix").alias("language"), F.col("n").alias("l"))
+    second = small(words).select(F.col("phrase").alias("two"), F.col("n").alias("r"))
+    pairs = phrase_counts(docs, 1, least, words).select(F.col("prefix").alias("one"), F.col("after").alias("two"), "phrase", F.col("n").alias("a"))
+    pairs = written(pairs.join(first, "one").join(second, "two").withColumn("score", F.expr(_scored("l", "r"))), "phrase-pairs")
+
+    # Twice as many places leave room for pairs that triples stand for.
+    floors = written(floors_at(pairs, 2 * top), "phrase-floors")
+    while True:
+        found = written(scored_phrases(docs, pairs, floors, least, share), "phrases")
+        enough = found.where("floor is not null").groupBy("language").count().where(F.col("count") >= top)
+        kept = written(floors.join(enough, "language", "left_semi"), "phrase-floors")
+        if kept.count() == floors.count():
+            break
+        floors = kept
     texts = word_texts(docs, found.select(F.explode(F.array("one", "two", "three")).alias("word")).where("word is not null").distinct())
     texts = small(written(texts, "phrase-texts"))
     named = found.join(texts.select(F.col("word").alias("one"), "lang", F.col("text").alias("text1")), "one")

@@ -60,6 +60,41 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, held, hot, top):
     assert got == expected_rows(rows, 10, top)
 
 
+def triples_counted(monkeypatch) -> list[int]:
+    """Number of stored triples, for each time that they are counted."""
+    sizes, written = [], collocations.written
+
+    def watched(df, name):
+        df = written(df, name)
+        if name == "phrase-triples":
+            sizes.append(df.count())
+        return df
+
+    monkeypatch.setattr(collocations, "written", watched)
+    return sizes
+
+
+def test_triples_out_of_reach_are_not_counted(spark, monkeypatch):
+    """The first places go to pairs of rare words; the many triples of common words stay far below."""
+    sizes = triples_counted(monkeypatch)
+    draw = random.Random(8)
+    rows = [(f"left{i} right{i}", "en") for i in range(8)] * 10
+    rows += [(" ".join(draw.choice("abcdefgh") for _ in range(30)), "en") for _ in range(500)]
+    rows += [(None, "en"), (None, None), ("", "en"), *rows[:5]]
+    docs = spark.createDataFrame([(i // 2, t, lang, "x", None) for i, (t, lang) in enumerate(rows)], SCHEMA)
+    assert sorted(tuple(r) for r in collocations.collocations(docs, top=4).collect()) == expected_rows(rows, 10, 4)
+    assert sizes == [0]
+
+
+def test_triples_stand_for_all_of_the_best_pairs(spark, monkeypatch):
+    """Then too few phrases reach the floor, and this language alone is counted without one."""
+    sizes = triples_counted(monkeypatch)
+    rows = [(f"left{i} right{i} the", "en") for i in range(20)] * 10 + [(f"links{i} rechts{i}", "de") for i in range(20)] * 10
+    docs = spark.createDataFrame([(i, t, lang, "x", None) for i, (t, lang) in enumerate(rows)], SCHEMA)
+    assert sorted(tuple(r) for r in collocations.collocations(docs, top=4).collect()) == expected_rows(rows, 10, 4)
+    assert len(sizes) == 2
+
+
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
