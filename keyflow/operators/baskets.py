Frequent pairs: deal the occurrences of items twice, not four times (basket_frequent_pairs)

Symptom: the query shuffled 167 MB for 0.08 GB of invoices, of which it reads only the item codes.
Evidence: the distinct (basket, item) rows were shuffled three times at 30 MB, since the size check, the broadcast and the pair step each counted the items anew, and once more at 40 MB to put the baskets together.
Fix: checkpoint the counts of the items, one row each, and drop repeats while baskets are grouped instead of in a shuffle before that.
Effect: at 1 GB of input CPU 588 -> 365 s, shuffle 1.84 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 2554 -> 1485 s, shuffle 11.39 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 650 -> 391 s, shuffle 1.84 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from keyflow.operators.joins import replicate_if_small
+from keyflow.session import checkpoint_dir
 
 
 def frequent_pairs(baskets: DataFrame, basket: str, item: str, min_support: int) -> DataFrame:
@@ -19,15 +20,17 @@ def frequent_pairs(baskets: DataFrame, basket: str, item: str, min_support: int)
     with ``support`` and ``confidence`` = support / baskets holding item_a.
 
     ``baskets`` has one row per (basket, item) occurrence; repeats of an item
-    in a basket count once.
+    in a basket count once. The items' counts are checkpointed, as three steps
+    need them; baskets drop their repeats while they are put together.
     """
-    occ = baskets.where(F.col(item).isNotNull()).select(basket, item).distinct()
-    item_support = occ.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_dir(baskets.sparkSession)
+    occ = baskets.where(F.col(item).isNotNull()).select(basket, item)
+    item_support = occ.distinct().groupBy(item).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     frequent = item_support.where(F.col("_n") >= min_support)
     # At most (item occurrences / min_support) items can be frequent; the
     # set is replicated to the tasks when its counted size allows.
     kept = occ.join(replicate_if_small(frequent.select(item)), item, "left_semi")
-    per_basket = kept.groupBy(basket).agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    per_basket = kept.groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias("_items"))
     n = F.size("_items")
     idx = F.sequence(F.lit(0), n - 1)
     pairs_expr = F.flatten(F.transform(idx, lambda i: F.transform(

@@ -3,13 +3,15 @@ bounds, hot keys)."""
 
 from __future__ import annotations
 
+import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window, functions as F
 
 from keyflow.functions.text import java_space_split
-from keyflow.operators import changelog, event_time, joins
+from keyflow.operators import baskets, changelog, event_time, joins
 from keyflow.operators.scans import running_aggregate
 from keyflow.sources.json_feed import parse_invoice_json
 from keyflow.sources.xml_feed import order_tag, parse_orders, route_orders
@@ -184,3 +186,26 @@ def test_shipment_item_values(spark):
     assert [r["InvoiceNumber"] for r in kept] == ["1"]
     assert kept[0]["AvroInvoiceLineItems"][0]["TotalValue"] == 5.0
     assert shipment_records(df, value_from_price=True).first()["AvroInvoiceLineItems"][0]["TotalValue"] == 2.5
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_frequent_pairs_deal_the_occurrences_once(spark, monkeypatch, broadcast):
+    """Repeats, null items, a null basket and one large basket; with items beyond a broadcast, results are the same."""
+    if not broadcast:
+        monkeypatch.setattr(baskets, "replicate_if_small", lambda table: table)
+    draw = random.Random(4)
+    rows = [(draw.choice([None, "b0", "b0", *(f"b{i}" for i in range(40))]), draw.choice([None, *"abcdefgh", f"rare{i}"])) for i in range(600)]
+    rows += rows[:50]
+    got = baskets.frequent_pairs(spark.createDataFrame(rows, "basket string, item string"), "basket", "item", 5)
+    if broadcast:
+        assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(basket") == 1
+    held = {}
+    for basket, item in rows:
+        held.setdefault(basket, set()).update({item} - {None})
+    single = Counter(i for items in held.values() for i in items)
+    pairs = Counter(p for items in held.values() for p in itertools.combinations(sorted(items), 2))
+    assert sorted(tuple(r) for r in got.collect()) == sorted((a, b, n, n / single[a]) for (a, b), n in pairs.items() if n >= 5)
+
+
+def test_frequent_pairs_of_nothing(spark):
+    assert baskets.frequent_pairs(spark.createDataFrame([], "basket string, item string"), "basket", "item", 2).count() == 0
